@@ -161,7 +161,7 @@ def _record_curate_run(wh: Warehouse, codes: list[str], source: DataFrame, touch
             "undated_rows",
         )
     )
-    run = counts.unionByName(undated).withColumn("run_at", F.current_timestamp())
+    run = counts.unionByName(undated).withColumn("run_at", F.localtimestamp())
     wh.append(run.select("run_at", "country", "order_month", "curated_rows", "rows_without_rate", "undated_rows").coalesce(1), wh.curate_runs)
 
 

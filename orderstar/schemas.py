@@ -44,7 +44,7 @@ STAGED_SCHEMA = T.StructType(
         T.StructField("market", T.StringType()),
         T.StructField("file_path", T.StringType()),
         T.StructField("file_row", T.LongType()),
-        T.StructField("file_modified", T.TimestampType()),
+        T.StructField("file_modified", T.TimestampNTZType()),
     ]
     + [T.StructField(f, T.StringType()) for f in BUSINESS_FIELDS]
 )
@@ -96,7 +96,7 @@ SOURCE_SCHEMA = T.StructType(
         T.StructField("shipping_address", T.StringType()),
         T.StructField("file_path", T.StringType()),
         T.StructField("file_row", T.LongType()),
-        T.StructField("file_modified", T.TimestampType()),
+        T.StructField("file_modified", T.TimestampNTZType()),
     ]
 )
 

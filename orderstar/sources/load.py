@@ -81,7 +81,7 @@ def load_feed(
         hist = counts.select(
             F.lit(load_id).cast("bigint").alias("load_id"),
             "file_path",
-            F.current_timestamp().alias("loaded_at"),
+            F.localtimestamp().alias("loaded_at"),
             status.alias("status"),
             "first_error",
             "error_line",

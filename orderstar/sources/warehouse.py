@@ -29,12 +29,12 @@ HISTORY_SCHEMA = T.StructType(
     [
         T.StructField("load_id", T.LongType()),
         T.StructField("file_path", T.StringType()),
-        T.StructField("loaded_at", T.TimestampType()),
+        T.StructField("loaded_at", T.TimestampNTZType()),
         T.StructField("status", T.StringType()),
         T.StructField("first_error", T.StringType()),
         T.StructField("error_line", T.LongType()),
         T.StructField("market", T.StringType()),
-        T.StructField("file_modified", T.TimestampType()),
+        T.StructField("file_modified", T.TimestampNTZType()),
         T.StructField("staged_rows", T.LongType()),
         T.StructField("loaded_rows", T.LongType()),
         T.StructField("rejected_rows", T.LongType()),
@@ -44,7 +44,7 @@ HISTORY_SCHEMA = T.StructType(
 
 CURATE_RUN_SCHEMA = T.StructType(
     [
-        T.StructField("run_at", T.TimestampType()),
+        T.StructField("run_at", T.TimestampNTZType()),
         T.StructField("country", T.StringType()),
         T.StructField("order_month", T.StringType()),
         T.StructField("curated_rows", T.LongType()),
