@@ -304,3 +304,121 @@ def customer_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 CUSTOMER_PREVIEW_SQL = "SELECT c_custkey, c_name, c_nationkey, c_mktsegment FROM customer ORDER BY c_custkey LIMIT 10"
+
+
+# --- star schema -----------------------------------------------------------------------------------
+
+def _curated_warehouse(spark: SparkSession, tables_dir: str, name: str) -> Warehouse:
+    wh = _loaded_warehouse(spark, tables_dir, name)
+    curate_into(wh)
+    return wh
+
+
+def _dimension_build(spark: SparkSession, tables_dir: str, dim, seed_known_products: bool = False) -> DataFrame:
+    from orderstar.plans import dimensions
+
+    wh = _curated_warehouse(spark, tables_dir, dim.name)
+    if seed_known_products:
+        dimensions.seed(wh, dim, read_table(spark, tables_dir, "known_products"))
+    dimensions.build_dimension(wh, dim, wh.read_curated())
+    return dimensions.stored(wh, dim)
+
+
+def region_dim_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from orderstar.plans.dimensions import REGION
+
+    return _dimension_build(spark, tables_dir, REGION)
+
+
+def product_dim_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extend the stored product dimension (seeded from ``known_products``) with new product keys."""
+    from orderstar.plans.dimensions import PRODUCT
+
+    return _dimension_build(spark, tables_dir, PRODUCT, seed_known_products=True)
+
+
+def promo_code_dim_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from orderstar.plans.dimensions import PROMO_CODE
+
+    return _dimension_build(spark, tables_dir, PROMO_CODE)
+
+
+def customer_dim_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from orderstar.plans.dimensions import CUSTOMER
+
+    return _dimension_build(spark, tables_dir, CUSTOMER)
+
+
+def payment_dim_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from orderstar.plans.dimensions import PAYMENT
+
+    return _dimension_build(spark, tables_dir, PAYMENT)
+
+
+def date_dim_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from orderstar.plans.dimensions import DATE
+
+    return _dimension_build(spark, tables_dir, DATE)
+
+
+def _star_warehouse(spark: SparkSession, tables_dir: str, name: str) -> Warehouse:
+    from orderstar.plans.star import build_star
+
+    wh = _curated_warehouse(spark, tables_dir, name)
+    build_star(wh, read_table(spark, tables_dir, "known_products"))
+    return wh
+
+
+def sales_fact_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from orderstar.plans.star import stored_fact
+
+    return stored_fact(_star_warehouse(spark, tables_dir, "sales_fact_build"))
+
+
+def build_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Curate, write the six dimensions, then the fact; returns the stored fact."""
+    from orderstar.plans.star import stored_fact
+
+    return stored_fact(_star_warehouse(spark, tables_dir, "build_star_schema"))
+
+
+def check_star_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from orderstar.plans.star import check_star_keys as checks
+
+    return checks(_star_warehouse(spark, tables_dir, "check_star_keys"))
+
+
+def rerun_corrected_day(spark: SparkSession, tables_dir: str, cutoff: str = "2025-09-01") -> DataFrame:
+    """Build from files older than ``cutoff``, then apply the later files, rebuilding only touched months."""
+    from orderstar.plans.star import refresh
+
+    wh = _warehouse(spark, "rerun_corrected_day")
+    staged = staged_feed(spark, tables_dir)
+    rates = read_table(spark, tables_dir, "fx_rates")
+    known = read_table(spark, tables_dir, "known_products")
+    refresh(wh, staged.filter(F.col("file_modified") < F.lit(cutoff).cast("timestamp_ntz")), rates, known)
+    refresh(wh, staged, None, None)
+    return stored_curated(wh)
+
+
+def star_refresh_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """List landed files, load those no earlier load took, curate and refresh the star; returns the fact.
+
+    Files recorded as loaded in ``load_log`` are skipped, and only staged records of
+    listed feed files are considered.
+    """
+    from orderstar.plans.star import refresh, stored_fact
+
+    wh = _warehouse(spark, "star_refresh")
+    log = read_table(spark, tables_dir, "load_log")
+    listed = landing.find_new_files(landing.list_landed_files(read_table(spark, tables_dir, "landed_files")), log)
+    new_files = listed.filter(F.col("status") == "new").select("file_path")
+    staged = staged_feed(spark, tables_dir).join(new_files, "file_path", "left_semi")
+    refresh(wh, staged, read_table(spark, tables_dir, "fx_rates"), read_table(spark, tables_dir, "known_products"), log)
+    return stored_fact(wh)
+
+
+def replay_loads_customer_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from orderstar.plans.replay import replay_customer_keys
+
+    return replay_customer_keys(loaded_feed(spark, tables_dir))
