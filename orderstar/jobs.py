@@ -102,97 +102,103 @@ def union_curated_markets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # --- sales reports ----------------------------------------------------------------------------------
+# Each report names the optional curated text columns it reads, so only those are carried.
+PRODUCT = ("mobile_key",)
+CUSTOMER = ("customer_name", "contact_no", "shipping_address")
+PAYMENT = ("payment_method", "payment_provider")
+PROMOTION = ("promotion_code",)
+
 
 def usd_revenue_by_country_quarter(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.revenue_by_country_quarter(curated_sales(spark, tables_dir))
+    return reports.revenue_by_country_quarter(curated_sales(spark, tables_dir, columns=()))
 
 
 def sales_summary_by_brand_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.summary_by_brand_month(curated_sales(spark, tables_dir))
+    return reports.summary_by_brand_month(curated_sales(spark, tables_dir, columns=PRODUCT))
 
 
 def top_products_by_usd(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.top_products(curated_sales(spark, tables_dir))
+    return reports.top_products(curated_sales(spark, tables_dir, columns=PRODUCT))
 
 
 def top_customers_by_usd(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.top_customers(curated_sales(spark, tables_dir))
+    return reports.top_customers(curated_sales(spark, tables_dir, columns=CUSTOMER))
 
 
 def payment_mix_by_market(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.payment_mix(curated_sales(spark, tables_dir))
+    return reports.payment_mix(curated_sales(spark, tables_dir, columns=PAYMENT))
 
 
 def promotion_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.promotion_usage(curated_sales(spark, tables_dir))
+    return reports.promotion_usage(curated_sales(spark, tables_dir, columns=PROMOTION))
 
 
 def weekday_weekend_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.weekday_weekend(curated_sales(spark, tables_dir))
+    return reports.weekday_weekend(curated_sales(spark, tables_dir, columns=()))
 
 
 def daily_sales_with_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.daily_sales_with_gaps(curated_sales(spark, tables_dir))
+    return reports.daily_sales_with_gaps(curated_sales(spark, tables_dir, columns=()))
 
 
 def daily_running_usd_total(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.daily_running_total(curated_sales(spark, tables_dir))
+    return reports.daily_running_total(curated_sales(spark, tables_dir, columns=()))
 
 
 def month_over_month_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.month_over_month(curated_sales(spark, tables_dir))
+    return reports.month_over_month(curated_sales(spark, tables_dir, columns=()))
 
 
 def brand_rank_by_quarter(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.brand_rank(curated_sales(spark, tables_dir))
+    return reports.brand_rank(curated_sales(spark, tables_dir, columns=PRODUCT))
 
 
 def average_order_value_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.average_order_value(curated_sales(spark, tables_dir))
+    return reports.average_order_value(curated_sales(spark, tables_dir, columns=()))
 
 
 def tax_share_by_market(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.tax_share(curated_sales(spark, tables_dir))
+    return reports.tax_share(curated_sales(spark, tables_dir, columns=()))
 
 
 def repeat_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.repeat_customers(curated_sales(spark, tables_dir))
+    return reports.repeat_customers(curated_sales(spark, tables_dir, columns=CUSTOMER))
 
 
 def new_customers_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.new_customers_by_month(curated_sales(spark, tables_dir))
+    return reports.new_customers_by_month(curated_sales(spark, tables_dir, columns=CUSTOMER))
 
 
 def customer_namesakes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.customer_namesakes(curated_sales(spark, tables_dir))
+    return reports.customer_namesakes(curated_sales(spark, tables_dir, columns=CUSTOMER))
 
 
 def product_order_share(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.product_order_share(curated_sales(spark, tables_dir))
+    return reports.product_order_share(curated_sales(spark, tables_dir, columns=PRODUCT))
 
 
 def order_date_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.order_date_bounds(curated_sales(spark, tables_dir))
+    return reports.order_date_bounds(curated_sales(spark, tables_dir, columns=()))
 
 
 def fx_effect_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.fx_effect_by_month(curated_sales(spark, tables_dir))
+    return reports.fx_effect_by_month(curated_sales(spark, tables_dir, columns=()))
 
 
 def sales_without_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.sales_without_rate(curated_sales(spark, tables_dir), fx_rates(spark, tables_dir))
+    return reports.sales_without_rate(curated_sales(spark, tables_dir, columns=()), fx_rates(spark, tables_dir))
 
 
 def approx_distinct_customers_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.approx_distinct_customers_by_month(curated_sales(spark, tables_dir))
+    return reports.approx_distinct_customers_by_month(curated_sales(spark, tables_dir, columns=CUSTOMER))
 
 
 def approx_order_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.approx_order_value_quantiles(curated_sales(spark, tables_dir))
+    return reports.approx_order_value_quantiles(curated_sales(spark, tables_dir, columns=()))
 
 
 def approx_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.frequent_products(curated_sales(spark, tables_dir))
+    return reports.frequent_products(curated_sales(spark, tables_dir, columns=PRODUCT))
 
 
 # --- feed audits ------------------------------------------------------------------------------------

@@ -94,10 +94,23 @@ def curate(
         "contact_no": F.col("contact_no"),
         "shipping_address": F.col("shipping_address"),
     }
-    out = joined.select(*[cols[f.name].cast(f.dataType).alias(f.name) for f in CURATED_SCHEMA.fields])
+    # A narrowed input (see ``curated_sales``) carries only some text fields; project what is there.
+    source_of = {"contact_no": "contact_no", "country": "market", "local_unit_price": "unit_price"}
+    present = [
+        f for f in CURATED_SCHEMA.fields
+        if f.name not in PASS_THROUGH or source_of.get(f.name, f.name) in loaded.columns
+    ]
+    out = joined.select(*[cols[f.name].cast(f.dataType).alias(f.name) for f in present])
     return out if has_key else out.drop("sales_order_key")
 
 
+# Curated columns copied from an optional text field of the loaded rows.
+PASS_THROUGH = {
+    "order_id", "customer_name", "mobile_key", "promotion_code", "payment_method", "payment_provider",
+    "contact_no", "shipping_address", "local_unit_price", "order_quantity",
+}
+
+
 def union_markets(*curated: DataFrame) -> DataFrame:
     """Union of per-market curated outputs by column name; rows equal in every column are kept once."""
     out = curated[0]

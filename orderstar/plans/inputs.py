@@ -34,11 +34,38 @@ def fx_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_rates(read_table(spark, tables_dir, "fx_rates"))
 
 
-def curated_sales(spark: SparkSession, tables_dir: str, markets: Iterable[Market] | None = None) -> DataFrame:
-    """Curated rows without ``sales_order_key``, for reports."""
-    staged = staged_feed(spark, tables_dir).filter(
-        (F.col("payment_status") == "Paid") & (F.col("shipping_status") == "Delivered")
-    )
+# Staged columns every curated row depends on: lineage, statuses and the parsed fields
+# (a record with any unparseable field is not loaded).
+CURATION_INPUTS = [
+    "market", "file_path", "file_row", "file_modified", "payment_status", "shipping_status",
+    "order_quantity", "unit_price", "order_value", "final_order_amount", "tax_amount", "order_dt",
+]
+# Optional staged text fields, by the curated column that copies them.
+TEXT_INPUTS = {
+    "order_id": "order_id", "customer_name": "customer_name", "mobile_key": "mobile_key",
+    "promotion_code": "promotion_code", "payment_method": "payment_method",
+    "payment_provider": "payment_provider", "contact_no": "phone", "shipping_address": "shipping_address",
+}
+
+
+def curated_sales(
+    spark: SparkSession,
+    tables_dir: str,
+    markets: Iterable[Market] | None = None,
+    columns: Iterable[str] | None = None,
+) -> DataFrame:
+    """Curated rows without ``sales_order_key``, for reports.
+
+    ``columns`` names the curated columns a report uses.  Repeated records are
+    removed with a distinct over whole records, which Catalyst cannot prune, so
+    narrowing the records first keeps wide text (names, addresses) out of the
+    shuffle when a report does not need it.
+    """
+    staged = staged_feed(spark, tables_dir)
+    if columns is not None:
+        wanted = set(columns)
+        staged = staged.select(*CURATION_INPUTS, *[raw for cur, raw in TEXT_INPUTS.items() if cur in wanted])
+    staged = staged.filter((F.col("payment_status") == "Paid") & (F.col("shipping_status") == "Delivered"))
     loaded = loaded_rows(parse_feed(staged, markets))
     with_repeats = loaded_rows(parse_records(staged, markets))
     return curate(loaded, fx_rates(spark, tables_dir), markets, loaded_with_repeats=with_repeats)

@@ -60,15 +60,16 @@ PARSED_FIELDS = ["order_quantity"] + MONEY_FIELDS + ["order_dt"]
 def parse_records(records: DataFrame, markets: Iterable[Market] | None = None) -> DataFrame:
     """Typed columns plus ``_rejects``: an array of (column_name, raw_value) for fields that fail.
 
-    ``records`` has the staged layout (market, lineage, sixteen text fields).
+    ``records`` has the staged layout (market, lineage, business fields as text).
+    The parsed fields (quantity, amounts, order date) must be present, since they
+    decide whether a record loads; other text fields are carried when present.
     """
     markets = list(markets or MARKETS.values())
     blank_markets = [m.code for m in markets if m.blank_is_null]
     in_blank_market = F.col("market").isin(blank_markets) if blank_markets else F.lit(False)
+    fields = [f for f in BUSINESS_FIELDS if f in records.columns]
     # Text as the load sees it: NULL markers of the market's export format removed.
-    text = {
-        f: F.when(in_blank_market, blank_to_null(F.col(f))).otherwise(F.col(f)) for f in BUSINESS_FIELDS
-    }
+    text = {f: F.when(in_blank_market, blank_to_null(F.col(f))).otherwise(F.col(f)) for f in fields}
     typed = {f: _typed(f, text[f]) for f in PARSED_FIELDS}
     failures = F.filter(
         F.array(
@@ -83,7 +84,7 @@ def parse_records(records: DataFrame, markets: Iterable[Market] | None = None) -
         lambda x: x.isNotNull(),
     )
     out = [F.col("market"), F.col("file_path"), F.col("file_row"), F.col("file_modified")]
-    for f in BUSINESS_FIELDS:
+    for f in fields:
         name = "contact_no" if f == "phone" else f
         out.append((typed[f] if f in typed else text[f]).alias(name))
     out.append(failures.alias(REJECTS))
@@ -96,7 +97,7 @@ def parse_feed(staged: DataFrame, markets: Iterable[Market] | None = None) -> Da
 
 def loaded_rows(parsed: DataFrame) -> DataFrame:
     """Records whose fields all parse, in the source layout without the surrogate key."""
-    cols = [c for c in SOURCE_COLUMNS if c != "sales_order_key"]
+    cols = [c for c in SOURCE_COLUMNS if c != "sales_order_key" and c in parsed.columns]
     return parsed.filter(F.size(REJECTS) == 0).select(*cols)
 
 
