@@ -20,7 +20,7 @@ from orderstar.schemas import SOURCE_COLUMNS
 from orderstar.session import fresh_folder
 from orderstar.sources import landing
 from orderstar.sources.feed import file_reconcile, parse_feed, reject_rows
-from orderstar.sources.load import load_feed, load_rates_into
+from orderstar.sources.load import load_feed, load_rates_into, refresh_rates
 from orderstar.sources.tables import read_table
 from orderstar.sources.warehouse import Warehouse
 
@@ -33,7 +33,7 @@ def _loaded_warehouse(spark: SparkSession, tables_dir: str, name: str) -> Wareho
     """A fresh warehouse with the whole staged feed loaded and the rate file validated and stored."""
     wh = _warehouse(spark, name)
     load_feed(wh, staged_feed(spark, tables_dir))
-    load_rates_into(wh, read_table(spark, tables_dir, "fx_rates"))
+    refresh_rates(wh, read_table(spark, tables_dir, "fx_rates"))
     return wh
 
 

@@ -35,7 +35,12 @@ def anti_join_keys(df: DataFrame, existing: DataFrame, keys: Sequence[str], null
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Broadcast ``df`` only after counting it; beyond ``max_rows`` leave the join to a shuffle.
 
-    The side is persisted first, so the count and the join share one computation.
+    A small side stays persisted so the count and the broadcast share one
+    computation; a large side is released again and joined with a shuffle join,
+    which adaptive execution can split on skewed keys.
     """
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    return F.broadcast(df) if df.count() <= max_rows else df
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if cached.count() <= max_rows:
+        return F.broadcast(cached)
+    cached.unpersist()
+    return df

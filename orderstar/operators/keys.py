@@ -27,9 +27,17 @@ _OFFSET = "_key_offset"
 _NUMBER = "_key_number"
 
 
-def default_buckets(df: DataFrame) -> int:
+# Rows per bucket to aim for when the row count is known: a bucket is numbered in one task.
+ROWS_PER_BUCKET = 2_000_000
+
+
+def default_buckets(df: DataFrame, rows: int | None = None) -> int:
+    """Four buckets per shuffle partition, and more when ``rows`` would make buckets large."""
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(64, 4 * partitions)
+    buckets = max(64, 4 * partitions)
+    if rows is not None:
+        buckets = max(buckets, rows // ROWS_PER_BUCKET + 1)
+    return buckets
 
 
 def assign_keys(
@@ -38,12 +46,14 @@ def assign_keys(
     key_name: str,
     start_after: int = 0,
     buckets: int | None = None,
+    rows: int | None = None,
 ) -> DataFrame:
     """Add ``key_name``: a dense unique bigint per row, starting at ``start_after + 1``.
 
     ``natural_key`` must identify rows uniquely; it orders rows within a bucket.
+    ``rows``, when known, sizes the bucket count so that no bucket gets large.
     """
-    nb = buckets or default_buckets(df)
+    nb = buckets or default_buckets(df, rows)
     cols = list(natural_key)
     bucketed = df.withColumn(_BUCKET, F.pmod(F.xxhash64(*cols), F.lit(nb)).cast("int"))
     # One row per bucket: bounded by the bucket count, so a single-partition running total is cheap.

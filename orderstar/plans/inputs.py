@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from orderstar.markets import Market
 from orderstar.plans.curate import curate
 from orderstar.sources.feed import loaded_rows, parse_feed, parse_records
-from orderstar.sources.rates import load_rates
+from orderstar.sources.rates import rates_or_none
 from orderstar.sources.tables import read_table
 
 
@@ -30,8 +30,8 @@ def loaded_feed(spark: SparkSession, tables_dir: str, markets: Iterable[Market]
 
 
 def fx_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Validated daily rates (raises if the rate file is refused)."""
-    return load_rates(read_table(spark, tables_dir, "fx_rates"))
+    """Validated daily rates; none when the rate file is refused (see ``rates_or_none``)."""
+    return rates_or_none(read_table(spark, tables_dir, "fx_rates"))
 
 
 # Staged columns every curated row depends on: lineage, statuses and the parsed fields

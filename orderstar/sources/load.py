@@ -17,6 +17,8 @@ gets the same keys again.
 
 from __future__ import annotations
 
+import logging
+
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -28,7 +30,9 @@ from orderstar.markets import Market
 from orderstar.operators.keys import assign_keys, max_key
 from orderstar.schemas import SOURCE_COLUMNS
 from orderstar.sources.feed import file_reconcile, first_errors, loaded_rows, parse_feed, reject_rows
-from orderstar.sources.rates import load_rates
+from orderstar.sources.rates import RateFileError, load_rates
+
+log = logging.getLogger(__name__)
 from orderstar.sources.warehouse import HISTORY_SCHEMA, LOADED_STATUSES, Warehouse
 
 
@@ -61,10 +65,11 @@ def load_feed(
     new = staged.join(loaded_files(wh, earlier_log), "file_path", "left_anti")
     parsed = parse_feed(new, markets).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        if parsed.isEmpty():
+        records = parsed.count()
+        if records == 0:
             return LoadResult(load_id, 0, False)
         base = max_key(wh.read_source().filter(F.col("load_id") < load_id), "sales_order_key")
-        keyed = assign_keys(loaded_rows(parsed), ["file_path", "file_row"], "sales_order_key", base)
+        keyed = assign_keys(loaded_rows(parsed), ["file_path", "file_row"], "sales_order_key", base, rows=records)
         # Sorting by day inside each file keeps Parquet min/max statistics useful for date filters.
         wh.replace(
             keyed.select(*SOURCE_COLUMNS).sortWithinPartitions("market", "order_dt"),
@@ -103,3 +108,12 @@ def load_rates_into(wh: Warehouse, raw_rates: DataFrame) -> DataFrame:
     rates = load_rates(raw_rates)
     wh.replace(rates.coalesce(1), wh.rates)
     return wh.read_rates()
+
+
+def refresh_rates(wh: Warehouse, raw_rates: DataFrame) -> DataFrame:
+    """Like :func:`load_rates_into`, but a refused file keeps the stored rates (logged) instead of stopping the run."""
+    try:
+        return load_rates_into(wh, raw_rates)
+    except RateFileError as exc:
+        log.warning("%s; keeping the stored rates", exc)
+        return wh.read_rates()

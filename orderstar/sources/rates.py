@@ -12,13 +12,17 @@ grow with sales volume) and is broadcast into the sales join.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderstar.functions.dates import parse_iso_date
 from orderstar.functions.numbers import number_core
-from orderstar.schemas import RATE, RATE_COLUMNS
+from orderstar.schemas import RATE, RATE_COLUMNS, RATE_SCHEMA
+
+log = logging.getLogger(__name__)
 
 # Yen is quoted with 9 decimals and kept to 5; every other currency to 7.
 RATE_SCALE = {"usd2jp": 5}
@@ -67,6 +71,10 @@ def rate_problems(parsed: DataFrame) -> DataFrame:
     )
 
 
+def rate_problems_count(raw: DataFrame) -> int:
+    return rate_problems(parse_rates(raw)).count()
+
+
 def load_rates(raw: DataFrame) -> DataFrame:
     """Validated rates, one row per day; raises :class:`RateFileError` on any bad line."""
     parsed = parse_rates(raw)
@@ -79,6 +87,19 @@ def load_rates(raw: DataFrame) -> DataFrame:
     return parsed.drop("_bad", "_raw_date").dropDuplicates(["rate_date"])
 
 
+def rates_or_none(raw: DataFrame) -> DataFrame:
+    """Validated rates, or an empty rate table when the file is refused.
+
+    A refused file changes nothing, so a fresh warehouse has no rates and curated
+    rows keep NULL rates and US-dollar amounts, exactly as for days without a rate.
+    """
+    try:
+        return load_rates(raw)
+    except RateFileError as exc:
+        log.warning("%s; continuing without these rates", exc)
+        return raw.sparkSession.createDataFrame([], RATE_SCHEMA)
+
+
 def _rate_sql(c: str) -> str:
     scale = RATE_SCALE.get(c, 7)
     cell = f"CASE WHEN {c} = '' OR {c} = 'null' THEN NULL ELSE {c} END"
@@ -86,9 +107,19 @@ def _rate_sql(c: str) -> str:
     return f"TRY_CAST(TRY_CAST({core} AS DECIMAL(38,{scale})) AS DECIMAL(10,7))"
 
 
-# Reference SQL (DuckDB) of the validated rate table, for files that pass validation.
+# Reference SQL (DuckDB) of the validated rate table: one row per day, or no rows at
+# all when any line is invalid or a day has conflicting lines (the file is refused).
+_CELL = "CASE WHEN {c} = '' OR {c} = 'null' THEN NULL ELSE {c} END"
 FX_RATES_SQL = (
-    "SELECT DISTINCT CAST(try_strptime(rate_date, '%Y-%m-%d') AS DATE) AS rate_date, "
+    "WITH lines AS (SELECT rate_date AS raw_date, "
+    "CASE WHEN regexp_full_match(rate_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN CAST(try_strptime(rate_date, '%Y-%m-%d') AS DATE) END AS rate_date, "
     + ", ".join(f"{_rate_sql(c)} AS {c}" for c in RATE_COLUMNS)
-    + " FROM fx_rates"
+    + ", "
+    + " OR ".join(
+        f"(({_CELL.format(c=c)}) IS NOT NULL AND (({_rate_sql(c)}) IS NULL OR ({_rate_sql(c)}) <= 0))" for c in RATE_COLUMNS
+    )
+    + " AS bad_cell FROM fx_rates), "
+    "problems AS (SELECT raw_date FROM lines GROUP BY raw_date HAVING bool_or(rate_date IS NULL OR coalesce(bad_cell, false)) "
+    "OR count(DISTINCT {" + ", ".join(f"'{c}': {c}" for c in RATE_COLUMNS) + "}) > 1) "
+    "SELECT DISTINCT rate_date, " + ", ".join(RATE_COLUMNS) + " FROM lines WHERE NOT EXISTS (SELECT 1 FROM problems)"
 )

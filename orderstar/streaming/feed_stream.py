@@ -26,7 +26,7 @@ from orderstar.markets import MARKETS
 from orderstar.plans.curate import curate_into
 from orderstar.plans.star import touched_months
 from orderstar.schemas import STAGED_SCHEMA, USD_SUM
-from orderstar.sources.load import load_feed, load_rates_into
+from orderstar.sources.load import load_feed, refresh_rates
 from orderstar.sources.warehouse import Warehouse
 
 # Files older than this (relative to the newest seen) would be ignored by the file source.
@@ -97,7 +97,7 @@ def curated_upsert_stream(
     again from all rows loaded so far and replaced whole, which upserts each
     touched market-day with the rows of its newest delivery.
     """
-    load_rates_into(wh, raw_rates)
+    refresh_rates(wh, raw_rates)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         result = load_feed(wh, batch)
