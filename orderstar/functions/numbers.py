@@ -22,8 +22,9 @@ def is_number_text(c: Column) -> Column:
 
 
 def number_core(c: Column) -> Column:
-    """The number inside plain number text, or NULL when the text is not one."""
-    return F.when(is_number_text(c), F.regexp_extract(c, NUMBER_TEXT, 1))
+    """The number inside plain number text, or NULL when the text is not one (one regex evaluation)."""
+    core = F.regexp_extract(c, NUMBER_TEXT, 1)
+    return F.when(core != F.lit(""), core)
 
 
 def parse_decimal(c: Column, precision: int = 10, scale: int = 2) -> Column:

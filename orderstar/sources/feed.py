@@ -31,6 +31,7 @@ from orderstar.markets import MARKETS, Market
 from orderstar.schemas import BUSINESS_FIELDS, MONEY_FIELDS, SOURCE_COLUMNS
 
 REJECTS = "_rejects"
+OK = "_loads"
 
 
 def distinct_records(staged: DataFrame) -> DataFrame:
@@ -58,37 +59,61 @@ PARSED_FIELDS = ["order_quantity"] + MONEY_FIELDS + ["order_dt"]
 
 
 def parse_records(records: DataFrame, markets: Iterable[Market] | None = None) -> DataFrame:
-    """Typed columns plus ``_rejects``: an array of (column_name, raw_value) for fields that fail.
+    """Typed columns plus ``_loads``: whether every given value parsed.
 
     ``records`` has the staged layout (market, lineage, business fields as text).
     The parsed fields (quantity, amounts, order date) must be present, since they
     decide whether a record loads; other text fields are carried when present.
+    The raw text of parsed fields is kept for the reject list (see ``reject_rows``)
+    and pruned by Spark wherever it is not used.  The work is done in layers --
+    cleaned text, typed values, the load flag -- so each expression is evaluated once.
     """
     markets = list(markets or MARKETS.values())
     blank_markets = [m.code for m in markets if m.blank_is_null]
     in_blank_market = F.col("market").isin(blank_markets) if blank_markets else F.lit(False)
     fields = [f for f in BUSINESS_FIELDS if f in records.columns]
+    lineage = ["market", "file_path", "file_row", "file_modified"]
     # Text as the load sees it: NULL markers of the market's export format removed.
-    text = {f: F.when(in_blank_market, blank_to_null(F.col(f))).otherwise(F.col(f)) for f in fields}
-    typed = {f: _typed(f, text[f]) for f in PARSED_FIELDS}
-    failures = F.filter(
+    text = records.select(
+        *lineage,
+        *[F.col(f).alias(f"_raw_{f}") for f in PARSED_FIELDS],
+        *[F.when(in_blank_market, blank_to_null(F.col(f))).otherwise(F.col(f)).alias(f) for f in fields],
+    )
+    typed = text.select(
+        *lineage,
+        *[F.col(f"_raw_{f}") for f in PARSED_FIELDS],
+        *[F.col(f) for f in fields if f not in PARSED_FIELDS],
+        *[F.col(f).isNotNull().alias(f"_given_{f}") for f in PARSED_FIELDS],
+        *[_typed(f, F.col(f)).alias(f) for f in PARSED_FIELDS],
+    )
+    # A record loads when no given value fails; a plain boolean keeps the filter in generated code.
+    ok = None
+    for f in PARSED_FIELDS:
+        good = ~(F.col(f"_given_{f}") & F.col(f).isNull())
+        ok = good if ok is None else ok & good
+    out = [F.col(c) for c in lineage]
+    for f in fields:
+        out.append(F.col(f).alias("contact_no" if f == "phone" else f))
+    out += [F.col(f"_raw_{f}") for f in PARSED_FIELDS]
+    out += [F.col(f"_given_{f}") for f in PARSED_FIELDS]
+    out.append(ok.alias(OK))
+    return typed.select(*out)
+
+
+def _failures() -> Column:
+    """(column_name, raw_value) of every given value that failed to parse, for rejected records."""
+    return F.filter(
         F.array(
             *[
                 F.when(
-                    text[f].isNotNull() & typed[f].isNull(),
-                    F.struct(F.lit(f).alias("column_name"), F.col(f).alias("raw_value")),
+                    F.col(f"_given_{f}") & F.col(f).isNull(),
+                    F.struct(F.lit(f).alias("column_name"), F.col(f"_raw_{f}").alias("raw_value")),
                 )
                 for f in PARSED_FIELDS
             ]
         ),
         lambda x: x.isNotNull(),
     )
-    out = [F.col("market"), F.col("file_path"), F.col("file_row"), F.col("file_modified")]
-    for f in fields:
-        name = "contact_no" if f == "phone" else f
-        out.append((typed[f] if f in typed else text[f]).alias(name))
-    out.append(failures.alias(REJECTS))
-    return records.select(*out)
 
 
 def parse_feed(staged: DataFrame, markets: Iterable[Market] | None = None) -> DataFrame:
@@ -98,19 +123,23 @@ def parse_feed(staged: DataFrame, markets: Iterable[Market] | None = None) -> Da
 def loaded_rows(parsed: DataFrame) -> DataFrame:
     """Records whose fields all parse, in the source layout without the surrogate key."""
     cols = [c for c in SOURCE_COLUMNS if c != "sales_order_key" and c in parsed.columns]
-    return parsed.filter(F.size(REJECTS) == 0).select(*cols)
+    return parsed.filter(F.col(OK)).select(*cols)
+
+
+def _rejected(parsed: DataFrame) -> DataFrame:
+    return parsed.filter(~F.col(OK)).withColumn(REJECTS, _failures())
 
 
 def reject_rows(parsed: DataFrame) -> DataFrame:
     """One row per record and failing field: file, row, market, column name and raw text."""
-    return parsed.filter(F.size(REJECTS) > 0).select(
+    return _rejected(parsed).select(
         "file_path", "file_row", "market", F.inline(REJECTS)
     ).select("file_path", "file_row", "market", "column_name", "raw_value")
 
 
 def first_errors(parsed: DataFrame) -> DataFrame:
     """Per file: the first rejected record's line and a message naming its first bad field."""
-    bad = parsed.filter(F.size(REJECTS) > 0).select(
+    bad = _rejected(parsed).select(
         "file_path", "file_row", F.col(REJECTS)[0].alias("err")
     )
     first = bad.groupBy("file_path").agg(F.min(F.struct("file_row", "err")).alias("f"))
@@ -134,8 +163,8 @@ def file_reconcile(staged: DataFrame, parsed: DataFrame) -> DataFrame:
         F.first("market").alias("market"),
         F.max("file_modified").alias("file_modified"),
         F.count(F.lit(1)).alias("staged_rows"),
-        F.count(F.when(F.size(REJECTS) == 0, True)).alias("loaded_rows"),
-        F.count(F.when(F.size(REJECTS) > 0, True)).alias("rejected_rows"),
+        F.count(F.when(F.col(OK), True)).alias("loaded_rows"),
+        F.count(F.when(~F.col(OK), True)).alias("rejected_rows"),
     )
     return per_file.join(raw, "file_path").select(
         "file_path",

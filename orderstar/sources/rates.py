@@ -59,30 +59,35 @@ def parse_rates(raw: DataFrame) -> DataFrame:
 
 
 def rate_problems(parsed: DataFrame) -> DataFrame:
-    """Dates with an invalid line or with lines that disagree (one row per such date)."""
+    """Dates with an invalid line or with lines that disagree (one row per such date).
+
+    Lines of one date agree exactly when the smallest and largest value tuples are
+    equal (NULL equal to NULL), which one grouped aggregate decides.
+    """
     values = F.struct(*[F.col(c) for c in RATE_COLUMNS])
     return (
         parsed.groupBy("_raw_date")
         .agg(
             F.max(F.col("_bad").cast("int")).alias("invalid"),
-            F.count_distinct(values).alias("versions"),
+            F.min(values).alias("_lo"),
+            F.max(values).alias("_hi"),
         )
-        .filter((F.col("invalid") > 0) | (F.col("versions") > 1))
+        .filter((F.col("invalid") > 0) | ~F.col("_lo").eqNullSafe(F.col("_hi")))
+        .select("_raw_date", "invalid")
     )
 
 
-def rate_problems_count(raw: DataFrame) -> int:
-    return rate_problems(parse_rates(raw)).count()
-
-
 def load_rates(raw: DataFrame) -> DataFrame:
     """Validated rates, one row per day; raises :class:`RateFileError` on any bad line."""
     parsed = parse_rates(raw)
-    problems = rate_problems(parsed).limit(5).collect()
+    # One row per day at most, so collecting the (normally empty) problem list is bounded by the calendar.
+    problems = rate_problems(parsed).collect()
     if problems:
         detail = ", ".join(
-            f"{r['_raw_date']!r} ({'invalid' if r['invalid'] else 'conflicting values'})" for r in problems
+            f"{r['_raw_date']!r} ({'invalid' if r['invalid'] else 'conflicting values'})" for r in problems[:5]
         )
+        if len(problems) > 5:
+            detail += f" and {len(problems) - 5} more dates"
         raise RateFileError(f"rate file refused: {detail}")
     return parsed.drop("_bad", "_raw_date").dropDuplicates(["rate_date"])
 
