@@ -428,3 +428,40 @@ def replay_loads_customer_keys(spark: SparkSession, tables_dir: str) -> DataFram
     from orderstar.plans.replay import replay_customer_keys
 
     return replay_customer_keys(loaded_feed(spark, tables_dir))
+
+
+# --- checks on the built warehouse -----------------------------------------------------------------
+
+def fact_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the star, then compare fact and curated rows and totals per country and order month."""
+    from orderstar.plans.star import reconcile_fact
+
+    return reconcile_fact(_star_warehouse(spark, tables_dir, "fact_reconcile"))
+
+
+def curate_run_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Curate, then report per country and month the curated rows, those without a rate, and undated rows."""
+    wh = _curated_warehouse(spark, tables_dir, "curate_run_audit")
+    runs = wh.read_curate_runs()
+    return runs.groupBy("country", "order_month").agg(
+        F.sum("curated_rows").cast("bigint").alias("curated_rows"),
+        F.sum("rows_without_rate").cast("bigint").alias("rows_without_rate"),
+        F.sum("undated_rows").cast("bigint").alias("undated_rows"),
+    )
+
+
+def load_history_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the feed, then summarise the stored load history per load and market."""
+    wh = _warehouse(spark, "load_history_summary")
+    load_feed(wh, staged_feed(spark, tables_dir))
+    hist = wh.read_history()
+    return hist.groupBy("load_id", "market").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.sum("staged_rows").cast("bigint").alias("staged_rows"),
+        F.sum("loaded_rows").cast("bigint").alias("loaded_rows"),
+        F.sum("rejected_rows").cast("bigint").alias("rejected_rows"),
+        F.sum("repeated_rows").cast("bigint").alias("repeated_rows"),
+        F.count(F.when(F.col("status") == "LOADED", True)).alias("files_loaded"),
+        F.count(F.when(F.col("status") == "PARTIALLY_LOADED", True)).alias("files_partly_loaded"),
+        F.count(F.when(F.col("status") == "LOAD_FAILED", True)).alias("files_failed"),
+    )

@@ -135,8 +135,14 @@ def curate_into(
     codes = [m.code for m in markets]
     source = wh.read_source().filter(F.col("market").isin(codes))
     if touched is not None:
-        # Touched months are bounded by markets x calendar months, so the list is broadcast.
+        # Touched months are bounded by markets x calendar months: a small list, broadcast.
         months = F.broadcast(touched.select("market", "order_month").distinct())
+        # Their date range lets Parquet statistics skip row groups of other days.
+        lo, hi = touched.agg(F.min("order_month"), F.max("order_month")).first()
+        if lo is not None:
+            first_day = F.to_date(F.lit(lo + "-01"))
+            end_day = F.add_months(F.to_date(F.lit(hi + "-01")), 1)
+            source = source.filter((F.col("order_dt") >= first_day) & (F.col("order_dt") < end_day))
         source = (
             source.withColumn("order_month", order_month(F.col("order_dt")))
             .join(months, ["market", "order_month"], "left_semi")

@@ -11,3 +11,9 @@ def table_path(folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
+
+
+def register_views(spark: SparkSession, folder: str, names: list[str]) -> None:
+    """Register the named tables of ``folder`` as temporary views, for ``spark.sql``."""
+    for name in names:
+        read_table(spark, folder, name).createOrReplaceTempView(name)
