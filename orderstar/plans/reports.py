@@ -444,18 +444,28 @@ HAVING count(DISTINCT {'c': contact_no, 'a': shipping_address}) >= 2"""
 
 # --- products ------------------------------------------------------------------------------------
 
+def counts_with_total(df: DataFrame, key: str, name: str = "orders") -> DataFrame:
+    """Rows per ``key`` (NULL its own value) with the grand total on every row, from one aggregation.
+
+    A rollup produces the per-key counts and the total row in the same pass; the
+    total is then spread over the (small, one row per key) result.
+    """
+    rolled = df.rollup(key).agg(F.count(F.lit(1)).alias(name), F.grouping(key).alias("_is_total"))
+    total = F.max(F.when(F.col("_is_total") == 1, F.col(name))).over(Window.partitionBy())
+    return rolled.withColumn("_total", total).filter(F.col("_is_total") == 0).drop("_is_total")
+
+
 def product_order_share(curated: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` product keys with the most curated orders overall, with their share and running share.
 
-    Only one row per product key reaches the final sort; the grand total is one row.
+    One aggregation gives the per-key counts and the grand total; only the ``k``
+    rows left after the top-k sort are numbered.
     """
-    per_key = curated.groupBy("mobile_key").agg(_orders().alias("orders"))
-    total = curated.agg(_orders()).scalar()
+    per_key = counts_with_total(curated, "mobile_key")
     order = [F.col("orders").desc(), F.col("mobile_key").asc_nulls_last()]
     top = per_key.orderBy(*order).limit(k)
-    # Only the k rows left after the top-k sort are numbered, so this window is tiny.
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
-    share = (F.col("orders") / total).cast("double")
+    share = (F.col("orders") / F.col("_total")).cast("double")
     running = Window.orderBy("rank").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return ranked.select("rank", "mobile_key", "orders", share.alias("share")).withColumn(
         "cumulative_share", F.sum("share").over(running)
@@ -572,13 +582,11 @@ def approx_order_value_quantiles(curated: DataFrame, accuracy: int = 10_000) ->
 def frequent_products(curated: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Product keys holding at least ``min_share`` of curated orders, with their order counts.
 
-    Counts come from one scan with map-side partial counts per key (the number of
-    product keys is small); the total is a single extra row.
+    Counts and the total come from one rollup over the curated rows, with
+    map-side partial counts per key (the number of product keys is small).
     """
-    keyed = curated.filter(F.col("mobile_key").isNotNull())
-    per_key = keyed.groupBy("mobile_key").agg(_orders().alias("n"))
-    total = curated.agg(_orders()).scalar()
-    return per_key.filter(F.col("n") >= F.lit(min_share) * total).select(
+    per_key = counts_with_total(curated, "mobile_key", "n").filter(F.col("mobile_key").isNotNull())
+    return per_key.filter(F.col("n") >= F.lit(min_share) * F.col("_total")).select(
         "mobile_key", F.col("n").cast("double").alias("estimated_rows")
     )
 
