@@ -22,6 +22,8 @@ import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -68,15 +70,24 @@ def load_feed(
         records = parsed.count()
         if records == 0:
             return LoadResult(load_id, 0, False)
-        base = max_key(wh.read_source().filter(F.col("load_id") < load_id), "sales_order_key")
+        base = _key_base(wh, history, load_id)
         keyed = assign_keys(loaded_rows(parsed), ["file_path", "file_row"], "sales_order_key", base, rows=records)
-        # Sorting by day inside each file keeps Parquet min/max statistics useful for date filters.
-        wh.replace(
-            keyed.select(*SOURCE_COLUMNS).sortWithinPartitions("market", "order_dt"),
-            f"{wh.source}/load_id={load_id}",
-            ["market"],
-        )
-        wh.replace(reject_rows(parsed), f"{wh.rejects}/load_id={load_id}", ["market"])
+        # Source rows and rejects are independent writes; history is written after both, last.
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            written = [
+                # Sorting by day inside each file keeps Parquet min/max statistics useful for date filters.
+                pool.submit(
+                    wh.replace,
+                    keyed.select(*SOURCE_COLUMNS).sortWithinPartitions("market", "order_dt"),
+                    f"{wh.source}/load_id={load_id}",
+                    ["market"],
+                ),
+                pool.submit(wh.replace, reject_rows(parsed), f"{wh.rejects}/load_id={load_id}", ["market"]),
+            ]
+            for w in written:
+                w.result()
+        # This load's largest key, read from its own partition only, is kept with its history.
+        load_max = max_key(wh.read_source().filter(F.col("load_id") == load_id), "sales_order_key")
         counts = file_reconcile(new, parsed).join(first_errors(parsed), "file_path", "left")
         status = (
             F.when(F.col("rejected_rows") == 0, F.lit("LOADED"))
@@ -96,6 +107,7 @@ def load_feed(
             "loaded_rows",
             "rejected_rows",
             "repeated_rows",
+            F.lit(max(load_max, base)).cast("bigint").alias("max_key"),
         )
         wh.replace(hist.select(*[c for c in HISTORY_SCHEMA.names if c != "load_id"]), f"{wh.history}/load_id={load_id}")
         return LoadResult(load_id, 1, True)
@@ -103,6 +115,19 @@ def load_feed(
         parsed.unpersist()
 
 
+def _key_base(wh: Warehouse, history: DataFrame, load_id: int) -> int:
+    """Largest key of earlier completed loads, from their history rows (small), not from the source rows.
+
+    A load that stopped before writing its history has no history rows, so its
+    partial output never raises the base and a retry reuses the same keys.
+    """
+    earlier = history.filter(F.col("load_id") < load_id)
+    recorded = earlier.agg(F.max("max_key").alias("m"), F.count(F.when(F.col("max_key").isNull(), True)).alias("missing")).first()
+    if recorded["missing"]:
+        return max_key(wh.read_source().filter(F.col("load_id") < load_id), "sales_order_key")
+    return int(recorded["m"] or 0)
+
+
 def load_rates_into(wh: Warehouse, raw_rates: DataFrame) -> DataFrame:
     """Validate the rate file and replace the stored rate table as a whole; nothing is written on failure."""
     rates = load_rates(raw_rates)

@@ -39,6 +39,7 @@ HISTORY_SCHEMA = T.StructType(
         T.StructField("loaded_rows", T.LongType()),
         T.StructField("rejected_rows", T.LongType()),
         T.StructField("repeated_rows", T.LongType()),
+        T.StructField("max_key", T.LongType()),
     ]
 )
 
