@@ -77,10 +77,7 @@ def load_feed(
             written = [
                 # Sorting by day inside each file keeps Parquet min/max statistics useful for date filters.
                 pool.submit(
-                    wh.replace,
-                    keyed.select(*SOURCE_COLUMNS).sortWithinPartitions("market", "order_dt"),
-                    f"{wh.source}/load_id={load_id}",
-                    ["market"],
+                    wh.replace, keyed.select(*SOURCE_COLUMNS), f"{wh.source}/load_id={load_id}", ["market"], ["order_dt"]
                 ),
                 pool.submit(wh.replace, reject_rows(parsed), f"{wh.rejects}/load_id={load_id}", ["market"]),
             ]

@@ -102,7 +102,9 @@ def rates_or_none(raw: DataFrame) -> DataFrame:
         return load_rates(raw)
     except RateFileError as exc:
         log.warning("%s; continuing without these rates", exc)
-        return raw.sparkSession.createDataFrame([], RATE_SCHEMA)
+        return raw.sparkSession.range(0).select(
+            *[F.lit(None).cast(f.dataType).alias(f.name) for f in RATE_SCHEMA.fields]
+        )
 
 
 def _rate_sql(c: str) -> str:

@@ -65,6 +65,22 @@ PARTITIONED_REJECTS = T.StructType(REJECT_SCHEMA.fields + [T.StructField("load_i
 LOADED_STATUSES = ("LOADED", "PARTIALLY_LOADED")
 
 
+def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """An empty DataFrame with ``schema``, built in the JVM (no Python data)."""
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def balanced(df: DataFrame, partition_by: list[str], sort_by: list[str] | None = None) -> DataFrame:
+    """Group rows by their table partition before a partitioned write.
+
+    The rebalance hint hash-partitions on the partition columns and lets adaptive
+    execution split a partition that is too large (a busy month) over several
+    tasks and merge small ones, so files are neither tiny nor a single huge one.
+    """
+    out = df.hint("rebalance", *partition_by)
+    return out.sortWithinPartitions(*partition_by, *(sort_by or []))
+
+
 def order_month(d) -> "F.Column":
     """Partition value of an order date: ``yyyy-MM``."""
     return F.date_format(d, "yyyy-MM")
@@ -119,7 +135,7 @@ class Warehouse:
             return self.spark.read.schema(schema).parquet(path)
         except AnalysisException as exc:
             if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-                return self.spark.createDataFrame([], schema)
+                return empty_table(self.spark, schema)
             raise
 
     def read_source(self) -> DataFrame:
@@ -144,17 +160,22 @@ class Warehouse:
         return self.read(self.curate_runs, CURATE_RUN_SCHEMA)
 
     # writes
-    def replace_partitions(self, df: DataFrame, path: str, partition_by: list[str]) -> None:
+    def replace_partitions(
+        self, df: DataFrame, path: str, partition_by: list[str], sort_by: list[str] | None = None
+    ) -> None:
         """Replace exactly the partitions present in ``df`` (dynamic partition overwrite)."""
         (
-            df.write.option("partitionOverwriteMode", "dynamic")
+            balanced(df, partition_by, sort_by)
+            .write.option("partitionOverwriteMode", "dynamic")
             .mode("overwrite")
             .partitionBy(*partition_by)
             .parquet(path)
         )
 
-    def replace(self, df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-        writer = df.write.mode("overwrite")
+    def replace(
+        self, df: DataFrame, path: str, partition_by: list[str] | None = None, sort_by: list[str] | None = None
+    ) -> None:
+        writer = (balanced(df, partition_by, sort_by) if partition_by else df).write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
