@@ -197,7 +197,7 @@ def _usd_sql(amount: str, rate: str) -> str:
     return f"CAST(CAST({signed} AS DECIMAL(24,0)) * CAST('0.00000001' AS DECIMAL(9,8)) AS DECIMAL(23,8))"
 
 
-# Reference SQL (DuckDB) of curated sales without the surrogate key.
+# DuckDB statement of curated sales without the surrogate key.
 CURATED_SALES_SQL = f"""
 WITH loaded AS ({LOADED_FEED_SQL}),
 rates AS ({FX_RATES_SQL}),

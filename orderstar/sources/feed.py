@@ -196,7 +196,7 @@ def _typed_sql(field: str) -> str:
     return f"TRY_CAST({core} AS DECIMAL(10,2))"
 
 
-# Reference SQL (DuckDB) of the typed load: parsed records of order_feed with a
+# DuckDB statement of the typed load: parsed records of order_feed with a
 # ``rejects`` count, one row per distinct record.  Used to check the Spark load.
 PARSED_FEED_SQL = (
     "WITH records AS (SELECT DISTINCT * FROM order_feed), txt AS (SELECT market, file_path, file_row, file_modified, "

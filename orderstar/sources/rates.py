@@ -114,7 +114,7 @@ def _rate_sql(c: str) -> str:
     return f"TRY_CAST(TRY_CAST({core} AS DECIMAL(38,{scale})) AS DECIMAL(10,7))"
 
 
-# Reference SQL (DuckDB) of the validated rate table: one row per day, or no rows at
+# DuckDB statement of the validated rate table: one row per day, or no rows at
 # all when any line is invalid or a day has conflicting lines (the file is refused).
 _CELL = "CASE WHEN {c} = '' OR {c} = 'null' THEN NULL ELSE {c} END"
 FX_RATES_SQL = (
