@@ -378,12 +378,25 @@ FROM p JOIN raw USING (file_path) GROUP BY p.file_path"""
 # --- rates against sales -------------------------------------------------------------------------------
 
 def sales_rate_full_join(loaded: DataFrame, rates: DataFrame, market: str = "IN", rate_column: str = "usd2inr") -> DataFrame:
-    """One market's paid and delivered rows fully outer-joined to the rate table on the exact date."""
+    """One market's paid and delivered rows fully outer-joined to the rate table on the exact date.
+
+    Written as a left join of the sales to the broadcast rate table (one row per
+    day) plus the rate days that match no sale.  A full outer join would shuffle
+    every sale by date and could not split a very busy day; this form never moves
+    the sales rows.
+    """
     sales = loaded.filter((F.col("market") == market) & fulfilled(loaded)).select("file_path", "file_row", "order_dt")
     r = rates.select("rate_date", F.col(rate_column).alias("rate"))
-    return sales.join(r, sales["order_dt"] == r["rate_date"], "full").select(
-        "file_path", "file_row", "order_dt", "rate_date", "rate"
+    matched = sales.join(F.broadcast(r), sales["order_dt"] == r["rate_date"], "left")
+    sale_days = sales.select(F.col("order_dt").alias("rate_date")).filter(F.col("rate_date").isNotNull()).distinct()
+    unmatched_rates = r.join(sale_days, "rate_date", "left_anti").select(
+        F.lit(None).cast("string").alias("file_path"),
+        F.lit(None).cast("bigint").alias("file_row"),
+        F.lit(None).cast("date").alias("order_dt"),
+        "rate_date",
+        "rate",
     )
+    return matched.select("file_path", "file_row", "order_dt", "rate_date", "rate").unionByName(unmatched_rates)
 
 
 SALES_RATE_FULL_JOIN_SQL_TEMPLATE = """WITH loaded AS ({loaded}), rates AS ({rates}),

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderstar.markets import MARKETS
+from orderstar.operators.joins import broadcast_if_small
 from orderstar.plans.curate import candidates
 from orderstar.plans.dimensions import CUSTOMER
 
@@ -38,7 +39,8 @@ def first_curated_batch(loaded: DataFrame, markets=None) -> DataFrame:
     newest_so_far = per_batch.withColumn("_newest_so_far", F.max("_batch_newest").over(running)).select(
         "market", "order_dt", "batch", "_newest_so_far"
     )
-    joined = rows.join(newest_so_far, ["market", "order_dt", "batch"])
+    # One row per market-day and batch: broadcast after a size check, else a shuffle join.
+    joined = rows.join(broadcast_if_small(newest_so_far), ["market", "order_dt", "batch"])
     return joined.filter(F.col("file_modified") == F.col("_newest_so_far")).drop("_newest_so_far")
 
 

@@ -33,3 +33,8 @@ def test_status_filter_is_pushed_to_the_scan(spark, tiny_tables):
     finally:
         spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert "EqualTo(payment_status,Paid)" in plan and "EqualTo(shipping_status,Delivered)" in plan
+
+
+def test_sales_rate_match_never_shuffles_sales_by_date(spark, tiny_tables):
+    plan = _plan(jobs.sales_rate_full_join(spark, tiny_tables))
+    assert "FullOuter" not in plan
