@@ -16,6 +16,13 @@ from orderstar.markets import MARKETS
 from orderstar.plans import audit, reports
 from orderstar.plans.curate import curate, curate_into, stored_curated, union_markets
 from orderstar.plans.inputs import curated_sales, fx_rates, loaded_feed, staged_feed
+from orderstar.operators.topk import limit_rows
+from orderstar.plans import dimensions
+from orderstar.plans.dimensions import CUSTOMER as CUSTOMER_DIM
+from orderstar.plans.dimensions import DATE, PAYMENT as PAYMENT_DIM, PRODUCT as PRODUCT_DIM, PROMO_CODE, REGION
+from orderstar.plans.replay import replay_customer_keys
+from orderstar.plans.star import build_star, reconcile_fact, refresh, stored_fact
+from orderstar.plans.star import check_star_keys as star_key_checks
 from orderstar.schemas import SOURCE_COLUMNS
 from orderstar.session import fresh_folder
 from orderstar.sources import landing
@@ -303,8 +310,6 @@ def failed_loads_without_retry(spark: SparkSession, tables_dir: str) -> DataFram
 
 def customer_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Smoke check of the shared customer table: the ten smallest customer keys with four columns."""
-    from orderstar.operators.topk import limit_rows
-
     customers = read_table(spark, tables_dir, "customer")
     return limit_rows(customers, ["c_custkey", "c_name", "c_nationkey", "c_mktsegment"], 10, [F.col("c_custkey").asc()])
 
@@ -321,8 +326,6 @@ def _curated_warehouse(spark: SparkSession, tables_dir: str, name: str) -> Wareh
 
 
 def _dimension_build(spark: SparkSession, tables_dir: str, dim, seed_known_products: bool = False) -> DataFrame:
-    from orderstar.plans import dimensions
-
     wh = _curated_warehouse(spark, tables_dir, dim.name)
     if seed_known_products:
         dimensions.seed(wh, dim, read_table(spark, tables_dir, "known_products"))
@@ -331,73 +334,51 @@ def _dimension_build(spark: SparkSession, tables_dir: str, dim, seed_known_produ
 
 
 def region_dim_build(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from orderstar.plans.dimensions import REGION
-
     return _dimension_build(spark, tables_dir, REGION)
 
 
 def product_dim_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Extend the stored product dimension (seeded from ``known_products``) with new product keys."""
-    from orderstar.plans.dimensions import PRODUCT
-
-    return _dimension_build(spark, tables_dir, PRODUCT, seed_known_products=True)
+    return _dimension_build(spark, tables_dir, PRODUCT_DIM, seed_known_products=True)
 
 
 def promo_code_dim_build(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from orderstar.plans.dimensions import PROMO_CODE
-
     return _dimension_build(spark, tables_dir, PROMO_CODE)
 
 
 def customer_dim_build(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from orderstar.plans.dimensions import CUSTOMER
-
-    return _dimension_build(spark, tables_dir, CUSTOMER)
+    return _dimension_build(spark, tables_dir, CUSTOMER_DIM)
 
 
 def payment_dim_build(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from orderstar.plans.dimensions import PAYMENT
-
-    return _dimension_build(spark, tables_dir, PAYMENT)
+    return _dimension_build(spark, tables_dir, PAYMENT_DIM)
 
 
 def date_dim_build(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from orderstar.plans.dimensions import DATE
-
     return _dimension_build(spark, tables_dir, DATE)
 
 
 def _star_warehouse(spark: SparkSession, tables_dir: str, name: str) -> Warehouse:
-    from orderstar.plans.star import build_star
-
     wh = _curated_warehouse(spark, tables_dir, name)
     build_star(wh, read_table(spark, tables_dir, "known_products"))
     return wh
 
 
 def sales_fact_build(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from orderstar.plans.star import stored_fact
-
     return stored_fact(_star_warehouse(spark, tables_dir, "sales_fact_build"))
 
 
 def build_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Curate, write the six dimensions, then the fact; returns the stored fact."""
-    from orderstar.plans.star import stored_fact
-
     return stored_fact(_star_warehouse(spark, tables_dir, "build_star_schema"))
 
 
 def check_star_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from orderstar.plans.star import check_star_keys as checks
-
-    return checks(_star_warehouse(spark, tables_dir, "check_star_keys"))
+    return star_key_checks(_star_warehouse(spark, tables_dir, "check_star_keys"))
 
 
 def rerun_corrected_day(spark: SparkSession, tables_dir: str, cutoff: str = "2025-09-01") -> DataFrame:
     """Build from files older than ``cutoff``, then apply the later files, rebuilding only touched months."""
-    from orderstar.plans.star import refresh
-
     wh = _warehouse(spark, "rerun_corrected_day")
     staged = staged_feed(spark, tables_dir)
     rates = read_table(spark, tables_dir, "fx_rates")
@@ -413,8 +394,6 @@ def star_refresh_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     Files recorded as loaded in ``load_log`` are skipped, and only staged records of
     listed feed files are considered.
     """
-    from orderstar.plans.star import refresh, stored_fact
-
     wh = _warehouse(spark, "star_refresh")
     log = read_table(spark, tables_dir, "load_log")
     listed = landing.find_new_files(landing.list_landed_files(read_table(spark, tables_dir, "landed_files")), log)
@@ -425,8 +404,6 @@ def star_refresh_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def replay_loads_customer_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from orderstar.plans.replay import replay_customer_keys
-
     return replay_customer_keys(loaded_feed(spark, tables_dir))
 
 
@@ -434,8 +411,6 @@ def replay_loads_customer_keys(spark: SparkSession, tables_dir: str) -> DataFram
 
 def fact_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the star, then compare fact and curated rows and totals per country and order month."""
-    from orderstar.plans.star import reconcile_fact
-
     return reconcile_fact(_star_warehouse(spark, tables_dir, "fact_reconcile"))
 
 
