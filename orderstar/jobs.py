@@ -22,7 +22,7 @@ from orderstar.plans.dimensions import CUSTOMER as CUSTOMER_DIM
 from orderstar.plans.dimensions import DATE, PAYMENT as PAYMENT_DIM, PRODUCT as PRODUCT_DIM, PROMO_CODE, REGION
 from orderstar.plans.replay import replay_customer_keys
 from orderstar.plans.star import build_star, reconcile_fact, refresh, stored_fact
-from orderstar.plans.star import check_star_keys as star_key_checks
+from orderstar.plans.star import check_star_keys as check_keys_of
 from orderstar.schemas import SOURCE_COLUMNS
 from orderstar.session import fresh_folder
 from orderstar.sources import landing
@@ -374,7 +374,7 @@ def build_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_star_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return star_key_checks(_star_warehouse(spark, tables_dir, "check_star_keys"))
+    return check_keys_of(_star_warehouse(spark, tables_dir, "check_star_keys"))
 
 
 def rerun_corrected_day(spark: SparkSession, tables_dir: str, cutoff: str = "2025-09-01") -> DataFrame:
