@@ -217,12 +217,6 @@ def daily_totals(curated: DataFrame) -> DataFrame:
     )
 
 
-def calendar_days(curated: DataFrame) -> DataFrame:
-    """Every day from the first to the last curated order day (generated, one row per day)."""
-    bounds = curated.agg(F.min("order_dt").alias("lo"), F.max("order_dt").alias("hi"))
-    return bounds.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 DAY"))).alias("order_dt"))
-
-
 def daily_sales_with_gaps(curated: DataFrame) -> DataFrame:
     """Daily sales per country over the whole calendar; days without sales get zero rows.
 
