@@ -98,3 +98,21 @@ def test_warehouse_load_is_once_per_file_and_rerun_changes_nothing(spark):
     curate_into(wh)
     assert sorted(map(tuple, stored_curated(wh).collect())) == before
     assert len(before) == 4
+
+
+def test_two_loads_equal_one_combined_load_apart_from_keys(spark):
+    feed = golden_feed(spark)
+    first_files = ["sales/source=IN/format=csv/a.csv", "sales/source=IN/format=csv/c.csv"]
+    split = Warehouse(spark, fresh_folder(spark, "test-split"))
+    load_feed(split, feed.filter(F.col("file_path").isin(first_files)))
+    load_feed(split, feed)
+    whole = Warehouse(spark, fresh_folder(spark, "test-whole"))
+    load_feed(whole, feed)
+
+    def rows(wh):
+        return sorted(tuple(r) for r in wh.read_source().drop("sales_order_key", "load_id").collect())
+
+    assert rows(split) == rows(whole)
+    keys = [r.sales_order_key for r in split.read_source().collect()]
+    assert len(keys) == len(set(keys)) == 8
+    assert sorted(r.load_id for r in split.read_history().select("load_id").distinct().collect()) == [1, 2]
