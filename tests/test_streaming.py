@@ -64,3 +64,19 @@ def test_streamed_daily_totals_equal_the_batch_result(spark):
         ("IN", "2020-01-04", 1, "10.00000000"),
         ("IN", "2020-01-06", 1, "None"),
     ]
+
+
+def test_a_late_file_with_an_older_time_does_not_replace_newer_figures(spark):
+    root = tempfile.mkdtemp(prefix="staged-")
+    files = _by_file(spark)
+    for p in ("sales/source=IN/format=csv/a.csv", "sales/source=IN/format=csv/b.csv"):
+        _write(root, os.path.basename(p) + ".parquet", files[p], files[p][0][3])
+    wh = Warehouse(spark, fresh_folder(spark, "test-stream-late"))
+    curated_upsert_stream(spark, root, wh, golden_rates(spark), with_daily_totals=True)
+    before = {(r.country, r.order_dt.isoformat()): (r.orders, str(r.usd_total)) for r in read_daily_totals(wh).collect()}
+    older = dt.datetime(2019, 6, 1)
+    late = [("IN", "sales/source=IN/format=csv/g.csv", 1, older) + files["sales/source=IN/format=csv/b.csv"][0][4:]]
+    _write(root, "g.csv.parquet", late, older)
+    curated_upsert_stream(spark, root, wh, golden_rates(spark), with_daily_totals=True)
+    after = {(r.country, r.order_dt.isoformat()): (r.orders, str(r.usd_total)) for r in read_daily_totals(wh).collect()}
+    assert before == after == {("IN", "2020-01-03"): (2, "150.00625000")}
