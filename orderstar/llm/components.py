@@ -1,0 +1,59 @@
+"""Connected components of a graph that may be larger than any one machine."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from orderstar.llm.storage import stored
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Smallest node that each linked node can reach: columns `node` and `root`.
+
+    `links` has two columns of one orderable type, in any direction and number; nulls and self-links count as no
+    link, and nodes without a link are not returned. Each round hangs the larger neighbours of every node under its
+    smallest neighbour, then the smaller ones, until no link changes; the rounds grow with the logarithm of the
+    longest chain. Both steps are a grouped minimum joined back, so a node with very many links is never gathered
+    in one task. Rounds are stored in the shared work folder, which also cuts the lineage.
+    """
+    a, b = links.columns
+    links = links.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).where(
+        F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col("high") != F.col("low"))
+    )
+    links = stored(links.distinct(), "links")
+    before = None
+    while True:
+        links = stored(_small_star(_large_star(links)), "links")
+        now = links.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
+        if now == before:
+            return links.select(F.col("high").alias("node"), F.col("low").alias("root")).union(
+                links.select("low", "low").distinct()
+            )
+        before = now
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Link each larger neighbour of a node to the node's smallest neighbour, or to the node if that is smaller."""
+    both = links.select(F.col("high").alias("node"), F.col("low").alias("other")).union(
+        links.select(F.col("low").alias("node"), F.col("high").alias("other"))
+    )
+    least = both.groupBy("node").agg(F.min("other").alias("least"))
+    least = least.select("node", F.least("node", "least").alias("least"))
+    return (
+        both.where(F.col("other") > F.col("node"))
+        .join(least, "node")
+        .select(F.col("other").alias("high"), F.col("least").alias("low"))
+        .distinct()
+    )
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Link each node and its smaller neighbours to the smallest of them."""
+    least = links.groupBy("high").agg(F.min("low").alias("least"))
+    moved = links.join(least, "high").where(F.col("low") != F.col("least"))
+    return (
+        moved.select(F.col("low").alias("high"), F.col("least").alias("low"))
+        .union(least.select("high", F.col("least").alias("low")))
+        .distinct()
+    )
