@@ -37,7 +37,7 @@ def document_packing(spark: SparkSession, tables: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     """What is left of every document without the 200-byte strings that occur more than once in the corpus."""
-    left = repeated_text.without_repeats(read_table(spark, tables, "documents"), length=200)
+    left = repeated_text.repeats(read_table(spark, tables, "documents"), length=200)
     n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return left.select(
         F.col("id").alias("doc_id"),

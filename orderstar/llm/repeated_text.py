@@ -183,38 +183,61 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     return spans.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
 
-def without_repeats(docs: DataFrame, length: int = 200, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Remove every byte covered by a `length`-byte string (an even number) that also starts elsewhere in the corpus.
+def _marked(docs: DataFrame, length: int, id_column: str, text_column: str) -> DataFrame:
+    """The documents with a column `__spans` of repeated spans, null where there are none."""
+    if length % 2 or length < 2 * _ANCHOR_BYTES:
+        raise ValueError(f"length must be even and at least {2 * _ANCHOR_BYTES}")
+    keyed = docs.withColumn("__key", F.xxhash64(id_column, text_column))
+    spans = repeated_spans(keyed.select(F.col("__key").alias("key"), F.col(text_column).alias("text")), length)
+    return keyed.join(spans.select(F.col("key").alias("__key"), F.col("spans").alias("__spans")), "__key", "left").drop("__key")
+
+
+def _remaining(data: bytes, spans: list[dict[str, int]] | None) -> tuple[list[dict[str, int]], bytes]:
+    """The spans joined where they touch, and the bytes outside of them."""
+    runs: list[dict[str, int]] = []
+    for a, b in sorted((s["start"], s["end"]) for s in spans or ()):
+        if runs and a <= runs[-1]["end"]:
+            runs[-1]["end"] = max(b, runs[-1]["end"])
+        else:
+            runs.append({"start": a, "end": b})
+    edges = [0, *(x for r in runs for x in (r["start"], r["end"])), len(data)]
+    return runs, b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))
+
+
+def repeats(docs: DataFrame, length: int = 200, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Find every byte covered by a `length`-byte string (an even number) that also starts elsewhere in the corpus.
 
     Strings are compared as the texts came in, within and across documents, and never reach over the end of one. All
-    occurrences go, the first too. Returns `id`, `n_bytes`, `removed` (array of disjoint spans `start`, `end` in
+    occurrences count, the first too. Returns `id`, `n_bytes`, `removed` (array of disjoint spans `start`, `end` in
     bytes, in order) and `kept` (the remaining bytes joined; a cut can fall inside a character). A null text is
     empty. Rows that repeat a text of `length` bytes lose all of it, whatever their ids. Other columns play no part.
     """
+    docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
         for batch in batches:
-            sizes, removed, kept = [], [], []
-            for text, spans in zip(batch["text"].to_pylist(), batch["spans"].to_pylist()):
-                data, runs, left, at = (text or "").encode(), [], [], 0
-                for a, b in sorted((s["start"], s["end"]) for s in spans or ()):
-                    if runs and a <= runs[-1]["end"]:
-                        runs[-1]["end"] = max(b, runs[-1]["end"])
-                    else:
-                        runs.append({"start": a, "end": b})
-                for r in runs:
-                    left.append(data[at : r["start"]])
-                    at = r["end"]
-                sizes.append(len(data))
-                removed.append(runs)
-                kept.append(b"".join([*left, data[at:]]))
-            span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(sizes, pa.int64()), pa.array(removed, span), pa.array(kept, pa.binary())], ["id", "n_bytes", "removed", "kept"])
+            data = [(text or "").encode() for text in batch["text"].to_pylist()]
+            found = [_remaining(x, spans) for x, spans in zip(data, batch["__spans"].to_pylist())]
+            yield pa.RecordBatch.from_arrays(
+                [batch["id"], pa.array(map(len, data), pa.int64()), pa.array([x[0] for x in found], span), pa.array([x[1] for x in found], pa.binary())],
+                ["id", "n_bytes", "removed", "kept"],
+            )
 
-    if length % 2 or length < 2 * _ANCHOR_BYTES:
-        raise ValueError(f"length must be even and at least {2 * _ANCHOR_BYTES}")
-    docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
-    id_type = docs.schema["id"].dataType.simpleString()
-    texts = docs.withColumn("key", F.xxhash64("id", "text"))
-    marked = texts.join(repeated_spans(texts.select("key", "text"), length), "key", "left")
-    return marked.select("id", "text", "spans").mapInArrow(run, f"id {id_type}, n_bytes long, removed array<struct<start:long,end:long>>, kept binary")
+    kinds = f"id {docs.schema['id'].dataType.simpleString()}, n_bytes long, removed array<struct<start:long,end:long>>, kept binary"
+    return _marked(docs, length, "id", "text").mapInArrow(run, kinds)
+
+
+def without_repeats(docs: DataFrame, length: int = 200, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """The documents, all columns as before, without the bytes that `repeats` finds; halves of characters go too."""
+    columns = docs.columns
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [
+                _remaining(text.encode(), spans)[1].decode(errors="ignore") if spans else text
+                for text, spans in zip(batch[text_column].to_pylist(), batch["__spans"].to_pylist())
+            ]
+            yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()) if c == text_column else batch[c] for c in columns], columns)
+
+    return _marked(docs, length, id_column, text_column).mapInArrow(run, docs.schema)
