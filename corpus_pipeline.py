@@ -35,9 +35,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFr
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Cut strings of 200 bytes that occur more than once; a character that a cut goes through is dropped."""
-    left = repeated_text.without_repeats(docs, length=200).where(F.size("removed") > 0)
-    texts = left.select(F.col("id").alias("doc_id"), F.regexp_replace(F.decode("kept", F.lit("UTF-8")), "�", "").alias("cut"))
-    return _with_text(docs, docs.join(texts, "doc_id", "left").withColumn("text", F.coalesce("cut", "text")))
+    return _with_text(docs, repeated_text.without_repeats(docs, length=200))
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
