@@ -1,10 +1,11 @@
 """Burrows-Wheeler transforms of string collections, and their merging by interleave refinement.
 
 A shard is a collection of strings with an end mark each. Its transform lists, for every rotation of every string in
-sorted order, the two characters before it. To merge shards, their sorted rotations are interleaved: one round of
-refinement moves every rotation to where the rotation two characters longer belongs, a stable counting sort by those
-two characters, so that after r rounds the merged rotations are in order of their first 2r characters. Where
-neighbours first differ gives the blocks of rotations with a common prefix. No suffix is compared or sorted again.
+sorted order, the characters before it. To merge shards, their sorted rotations are interleaved: one round of
+refinement moves every rotation to where the rotation that is STEP characters longer belongs, a stable counting sort
+by those characters, so that after r rounds the merged rotations are in order of their first r * STEP characters.
+Where neighbours first differ gives the blocks of rotations with a common prefix. No suffix is compared or sorted
+again. Shards of less than 65,536 characters are fastest, for their ranks fit into 16 bits.
 """
 
 from __future__ import annotations
@@ -13,62 +14,81 @@ from dataclasses import dataclass
 
 import numpy as np
 
+#: Characters that one round of refinement goes back.
+STEP = 8
+
 
 @dataclass
 class Shard:
-    """Transform of some strings: `pairs` before each sorted rotation, and where in the shard's text it starts."""
+    """Transform of some strings: the STEP characters before each sorted rotation, and where in the text it starts."""
 
-    pairs: np.ndarray  # uint16; a zero byte is the end mark
+    before: np.ndarray  # uint64 of eight bytes; a zero byte is the end mark
     places: np.ndarray
 
 
+def _ranks(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct values in order, and the rank of each value in the narrowest type."""
+    distinct, ranks = np.unique(values, return_inverse=True)
+    return distinct, ranks.astype(np.uint16 if len(distinct) <= 1 << 16 else np.uint32)
+
+
+def _order(ranks: np.ndarray) -> np.ndarray:
+    """Stable order by rank: a counting sort for each 16 bits."""
+    order = np.argsort(ranks.astype(np.uint16), kind="stable")
+    if ranks.dtype == np.uint32:
+        order = order[np.argsort((ranks >> np.uint32(16)).astype(np.uint16)[order], kind="stable")]
+    return order
+
+
 def transform(strings: list[bytes]) -> Shard:
     """Sort the rotations of UTF-8 strings, each closed by an end mark, by doubling the length they are ranked by."""
     text = np.frombuffer(b"\xff".join([*strings, b""]), dtype=np.uint8) + np.uint8(1)  # 0xFF, never in UTF-8, becomes 0
     sizes = np.array([len(s) + 1 for s in strings], dtype=np.int64)
     first = np.repeat(np.cumsum(sizes) - sizes, sizes)
     size = np.repeat(sizes, sizes)
-    place = np.arange(len(text))
+    within = np.arange(len(text)) - first
 
     def ahead(n: int) -> np.ndarray:
-        return first + (place - first + n) % size
-
-    rank, known = np.zeros(len(text), dtype=np.uint64), 4
-    for n in range(known):
-        rank = rank << np.uint64(8) | text[ahead(n)]
-    while True:
-        key = rank << np.uint64(32) | rank[ahead(known)]
-        order = np.argsort(key, kind="stable")
-        ordered = key[order]
-        groups = np.append(0, np.cumsum(ordered[1:] != ordered[:-1])).astype(np.uint64)
-        rank = np.empty_like(groups)
-        rank[order] = groups
+        return first + (within + n) % size
+
+    packed = np.zeros(len(text), dtype=np.uint64)
+    for n in range(STEP):
+        packed = packed << np.uint64(8) | text[ahead(n)]
+    distinct, rank = _ranks(packed)
+    known, groups = STEP, len(distinct)
+    order = _order(rank)
+    while groups < len(text) and known < sizes.max():
+        after = rank[ahead(known)]
+        order = _order(after)
+        order = order[_order(rank[order])]
+        high, low = rank[order], after[order]
+        new = np.append(0, np.cumsum((high[1:] != high[:-1]) | (low[1:] != low[:-1])))
+        groups = int(new[-1]) + 1
+        rank = np.empty(len(text), dtype=np.uint16 if groups <= 1 << 16 else np.uint32)
+        rank[order] = new
         known *= 2
-        if groups[-1] == len(text) - 1 or known > 2 * sizes.max():
-            break
-    before = text[ahead(-2)].astype(np.uint16) << np.uint16(8) | text[ahead(-1)]
-    return Shard(before[order], order)
+    return Shard(packed[ahead(-STEP)][order], order)
 
 
 def repeated_places(shards: list[Shard], length: int) -> list[np.ndarray]:
-    """For each shard, the places where a string of `length` (even) characters starts that also starts elsewhere.
+    """For each shard, the places where a string of `length` characters starts that also starts elsewhere.
 
-    Merges the transforms of all shards at once.
+    Merges the transforms of all shards at once. `length` is a multiple of STEP.
     """
-    pairs = np.concatenate([s.pairs for s in shards])
-    source = np.repeat(np.arange(len(shards), dtype=np.uint16), [len(s.pairs) for s in shards])
-    block = np.zeros(len(pairs), dtype=np.int32)
-    for _ in range(length // 2):
-        before = np.empty_like(pairs)
-        before[np.argsort(source, kind="stable")] = pairs
-        moved = np.argsort(before, kind="stable")
+    distinct, symbols = _ranks(np.concatenate([s.before for s in shards]))
+    ends = (distinct.view(np.uint8).reshape(-1, STEP) == 0).any(axis=1)
+    source = np.repeat(np.arange(len(shards), dtype=np.uint8 if len(shards) < 256 else np.uint16), [len(s.before) for s in shards])
+    block = np.zeros(len(symbols), dtype=np.int32)
+    for _ in range(length // STEP):
+        before = np.empty_like(symbols)
+        before[np.argsort(source, kind="stable")] = symbols
+        moved = _order(before)
         source, block, before = source[moved], block[moved], before[moved]
-        ended = (before < 256) | (before & np.uint16(255) == 0)
-        new = ended[1:] | (before[1:] != before[:-1]) | (block[1:] != block[:-1])
+        new = ends[before[1:]] | (before[1:] != before[:-1]) | (block[1:] != block[:-1])
         if new.all():
             return [np.zeros(0, dtype=np.int64) for _ in shards]
         block = np.append(0, np.cumsum(new, dtype=np.int32))
     alone = np.append(True, block[1:] != block[:-1]) & np.append(block[1:] != block[:-1], True)
     repeated = ~alone[np.argsort(source, kind="stable")]
-    ends = np.cumsum([len(s.places) for s in shards])
-    return [s.places[repeated[end - len(s.places) : end]] for s, end in zip(shards, ends)]
+    stops = np.cumsum([len(s.places) for s in shards])
+    return [s.places[repeated[stop - len(s.places) : stop]] for s, stop in zip(shards, stops)]

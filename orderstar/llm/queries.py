@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderstar.llm import decontamination, line_frequency, packing, repeated_text, simhash
+from orderstar.llm import compression_quality, decontamination, line_frequency, packing, repeated_text, simhash, toxicity_neighbours
 from orderstar.sources.tables import read_table
 
 #: A text with fewer words, or with more than half of them in repeated three-word sequences, fails without more ado.
@@ -59,3 +59,26 @@ def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
     """SimHash of every document and the group of near copies it belongs to, named by its smallest id."""
     groups = simhash.near_duplicates(read_table(spark, tables, "documents"), shingle_words=3, max_distance=3)
     return groups.select(F.col("id").alias("doc_id"), "fingerprint", "component_id")
+
+
+def _fold(folds: int) -> Column:
+    """Which of so many folds a document belongs to, by the CRC-32 of its id as text."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(folds))
+
+
+def _scored(scores: DataFrame, held_out: Column) -> DataFrame:
+    scores = scores.withColumnRenamed("id", "doc_id")
+    rest = [c for c in scores.columns if c not in ("doc_id", "score")]
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), *rest)
+
+
+def quality_by_compression(spark: SparkSession, tables: str) -> DataFrame:
+    """Quality score of every document; documents of fold 1 of 3 are held out from learning."""
+    labels = read_table(spark, tables, "labels").where(_fold(3) != 1).select(F.col("doc_id").alias("id"), F.col("quality").alias("label"))
+    return _scored(compression_quality.quality_scores(read_table(spark, tables, "documents"), labels), _fold(3) == 1)
+
+
+def toxicity_by_neighbours(spark: SparkSession, tables: str) -> DataFrame:
+    """Toxicity score of every document with its nearest labelled examples; documents of fold 0 of 5 are held out."""
+    labels = read_table(spark, tables, "labels").where(_fold(5) != 0).select(F.col("doc_id").alias("id"), F.col("toxic").alias("label"))
+    return _scored(toxicity_neighbours.toxicity_scores(read_table(spark, tables, "documents"), labels), _fold(5) == 0)

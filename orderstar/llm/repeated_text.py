@@ -25,8 +25,8 @@ from orderstar.llm.words import BYTE_CODES, powers, span_hashes, text_bytes
 
 _ANCHOR_BYTES = 32
 #: Bytes of fragments in one merge, on average, and in one of its shards.
-BUCKET_BYTES = 2_000_000
-SHARD_BYTES = 250_000
+BUCKET_BYTES = 60_000
+SHARD_BYTES = 15_000
 #: Fragments around one anchor that are merged together; beyond it single windows are counted.
 MERGED_FRAGMENTS = 5_000
 _PIECE_BYTES = 1 << 21
@@ -185,8 +185,8 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
 
 def _marked(docs: DataFrame, length: int, id_column: str, text_column: str) -> DataFrame:
     """The documents with a column `__spans` of repeated spans, null where there are none."""
-    if length % 2 or length < 2 * _ANCHOR_BYTES:
-        raise ValueError(f"length must be even and at least {2 * _ANCHOR_BYTES}")
+    if length % bwt.STEP or length < 2 * _ANCHOR_BYTES:
+        raise ValueError(f"length must be a multiple of {bwt.STEP}, at least {2 * _ANCHOR_BYTES}")
     keyed = docs.withColumn("__key", F.xxhash64(id_column, text_column))
     spans = repeated_spans(keyed.select(F.col("__key").alias("key"), F.col(text_column).alias("text")), length)
     return keyed.join(spans.select(F.col("key").alias("__key"), F.col("spans").alias("__spans")), "__key", "left").drop("__key")
@@ -205,7 +205,7 @@ def _remaining(data: bytes, spans: list[dict[str, int]] | None) -> tuple[list[di
 
 
 def repeats(docs: DataFrame, length: int = 200, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Find every byte covered by a `length`-byte string (an even number) that also starts elsewhere in the corpus.
+    """Find every byte covered by a `length`-byte string (a multiple of 8) that also starts elsewhere in the corpus.
 
     Strings are compared as the texts came in, within and across documents, and never reach over the end of one. All
     occurrences count, the first too. Returns `id`, `n_bytes`, `removed` (array of disjoint spans `start`, `end` in
