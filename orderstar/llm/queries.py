@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderstar.llm import compression_quality, decontamination, line_frequency, packing, repeated_text, simhash, toxicity_neighbours
+from orderstar.llm import compression_quality, decontamination, license_scan, line_frequency, packing, repeated_text, simhash, toxicity_neighbours, warc
 from orderstar.sources.tables import read_table
 
 #: A text with fewer words, or with more than half of them in repeated three-word sequences, fails without more ado.
@@ -82,3 +82,18 @@ def toxicity_by_neighbours(spark: SparkSession, tables: str) -> DataFrame:
     """Toxicity score of every document with its nearest labelled examples; documents of fold 0 of 5 are held out."""
     labels = read_table(spark, tables, "labels").where(_fold(5) != 0).select(F.col("doc_id").alias("id"), F.col("toxic").alias("label"))
     return _scored(toxicity_neighbours.toxicity_scores(read_table(spark, tables, "documents"), labels), _fold(5) == 0)
+
+
+def license_notices(spark: SparkSession, tables: str) -> DataFrame:
+    """Licence notices in all documents, with the licence each resembles most."""
+    return license_scan.license_notices(read_table(spark, tables, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """All pages written to web archives and read back, in order of URL and time.
+
+    The pages come without capture times; their ids are taken as seconds from the start of 2024.
+    """
+    pages = read_table(spark, tables, "pages").withColumn("captured_at", F.timestamp_seconds(F.lit(1_704_067_200) + F.col("page_id")))
+    index = warc.archived(pages).withColumnRenamed("id", "page_id")
+    return index.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at", "file", "position")
