@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderstar.llm import compression_quality, decontamination, license_scan, line_frequency, packing, repeated_text, simhash, toxicity_neighbours, warc
+from orderstar.llm import compression_quality, decontamination, language_model, license_scan, line_frequency, packing, repeated_text, simhash, toxicity_neighbours, warc
 from orderstar.sources.tables import read_table
 
 #: A text with fewer words, or with more than half of them in repeated three-word sequences, fails without more ado.
@@ -84,6 +84,15 @@ def toxicity_by_neighbours(spark: SparkSession, tables: str) -> DataFrame:
     return _scored(toxicity_neighbours.toxicity_scores(read_table(spark, tables, "documents"), labels), _fold(5) == 0)
 
 
+def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Log probability of every document; the model learns from all but fold 0 of 10, which is held out."""
+    docs = read_table(spark, tables, "documents")
+    model = language_model.train(docs.where(_fold(10) != 0))
+    scores = language_model.score(docs, model).withColumnRenamed("id", "doc_id")
+    trained = F.lit(model.train_tokens).cast("long").alias("train_tokens")
+    return scores.select("doc_id", (_fold(10) == 0).alias("held_out"), "n_tokens", "n_known", trained, "base_score", "score", "perplexity")
+
+
 def license_notices(spark: SparkSession, tables: str) -> DataFrame:
     """Licence notices in all documents, with the licence each resembles most."""
     return license_scan.license_notices(read_table(spark, tables, "documents")).withColumnRenamed("id", "doc_id")
