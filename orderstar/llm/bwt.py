@@ -1,11 +1,14 @@
 """Burrows-Wheeler transforms of string collections, and their merging by interleave refinement.
 
-A shard is a collection of strings with an end mark each. Its transform lists, for every rotation of every string in
-sorted order, the characters before it. To merge shards, their sorted rotations are interleaved: one round of
-refinement moves every rotation to where the rotation that is STEP characters longer belongs, a stable counting sort
-by those characters, so that after r rounds the merged rotations are in order of their first r * STEP characters.
-Where neighbours first differ gives the blocks of rotations with a common prefix. No suffix is compared or sorted
-again. Shards of less than 65,536 characters are fastest, for their ranks fit into 16 bits.
+The alphabet is that of STEP bytes at a time, ordered by hash; any order of an alphabet serves. A shard is a collection
+of strings. Its transform lists, for every rotation of every string in sorted order, the symbol before it. A symbol that
+reaches over the end of its string is like no other, so nothing matches across ends.
+
+To merge shards, their sorted rotations are interleaved: one round of refinement moves every rotation to where the
+rotation that is a symbol longer belongs, a stable counting sort by that symbol, so that after r rounds the merged
+rotations are in order of their first r symbols. Where neighbours first differ gives the blocks of rotations with a
+common prefix. No suffix is compared or sorted again. Shards and merges of less than 65,536 bytes are fastest, for
+their ranks fit into 16 bits.
 """
 
 from __future__ import annotations
@@ -14,15 +17,18 @@ from dataclasses import dataclass
 
 import numpy as np
 
-#: Characters that one round of refinement goes back.
-STEP = 8
+from orderstar.llm.words import BYTE_CODES, span_hashes
+
+#: Bytes of a symbol.
+STEP = 40
+_WHOLE = np.uint64(1 << 63)  # set in all symbols but those that reach over an end
 
 
 @dataclass
 class Shard:
-    """Transform of some strings: the STEP characters before each sorted rotation, and where in the text it starts."""
+    """Transform of some strings: the symbol before each sorted rotation, and where it starts in their text, joined by end marks of a byte."""
 
-    before: np.ndarray  # uint64 of eight bytes; a zero byte is the end mark
+    before: np.ndarray
     places: np.ndarray
 
 
@@ -41,24 +47,21 @@ def _order(ranks: np.ndarray) -> np.ndarray:
 
 
 def transform(strings: list[bytes]) -> Shard:
-    """Sort the rotations of UTF-8 strings, each closed by an end mark, by doubling the length they are ranked by."""
-    text = np.frombuffer(b"\xff".join([*strings, b""]), dtype=np.uint8) + np.uint8(1)  # 0xFF, never in UTF-8, becomes 0
+    """Sort the rotations of some strings by doubling the number of symbols they are ranked by."""
+    text = np.frombuffer(b"\0".join([*strings, b""]), dtype=np.uint8)  # an end mark after each string
     sizes = np.array([len(s) + 1 for s in strings], dtype=np.int64)
     first = np.repeat(np.cumsum(sizes) - sizes, sizes)
     size = np.repeat(sizes, sizes)
-    within = np.arange(len(text)) - first
-
-    def ahead(n: int) -> np.ndarray:
-        return first + (within + n) % size
+    place = np.arange(len(text))
+    whole = np.flatnonzero(place - first + STEP < size)
+    symbols = place.astype(np.uint64)
+    symbols[whole] = span_hashes(BYTE_CODES[text], whole, whole + STEP) | _WHOLE
 
-    packed = np.zeros(len(text), dtype=np.uint64)
-    for n in range(STEP):
-        packed = packed << np.uint64(8) | text[ahead(n)]
-    distinct, rank = _ranks(packed)
+    distinct, rank = _ranks(symbols)
     known, groups = STEP, len(distinct)
     order = _order(rank)
-    while groups < len(text) and known < sizes.max():
-        after = rank[ahead(known)]
+    while groups < len(text):
+        after = rank[first + (place - first + known) % size]
         order = _order(after)
         order = order[_order(rank[order])]
         high, low = rank[order], after[order]
@@ -67,16 +70,16 @@ def transform(strings: list[bytes]) -> Shard:
         rank = np.empty(len(text), dtype=np.uint16 if groups <= 1 << 16 else np.uint32)
         rank[order] = new
         known *= 2
-    return Shard(packed[ahead(-STEP)][order], order)
+    return Shard(symbols[first + (place - first - STEP) % size][order], order)
 
 
 def repeated_places(shards: list[Shard], length: int) -> list[np.ndarray]:
-    """For each shard, the places where a string of `length` characters starts that also starts elsewhere.
+    """For each shard, the places where a string of `length` bytes starts that also starts elsewhere, in order.
 
     Merges the transforms of all shards at once. `length` is a multiple of STEP.
     """
     distinct, symbols = _ranks(np.concatenate([s.before for s in shards]))
-    ends = (distinct.view(np.uint8).reshape(-1, STEP) == 0).any(axis=1)
+    ends = distinct < _WHOLE
     source = np.repeat(np.arange(len(shards), dtype=np.uint8 if len(shards) < 256 else np.uint16), [len(s.before) for s in shards])
     block = np.zeros(len(symbols), dtype=np.int32)
     for _ in range(length // STEP):
@@ -85,10 +88,8 @@ def repeated_places(shards: list[Shard], length: int) -> list[np.ndarray]:
         moved = _order(before)
         source, block, before = source[moved], block[moved], before[moved]
         new = ends[before[1:]] | (before[1:] != before[:-1]) | (block[1:] != block[:-1])
-        if new.all():
-            return [np.zeros(0, dtype=np.int64) for _ in shards]
         block = np.append(0, np.cumsum(new, dtype=np.int32))
     alone = np.append(True, block[1:] != block[:-1]) & np.append(block[1:] != block[:-1], True)
     repeated = ~alone[np.argsort(source, kind="stable")]
     stops = np.cumsum([len(s.places) for s in shards])
-    return [s.places[repeated[stop - len(s.places) : stop]] for s, stop in zip(shards, stops)]
+    return [np.sort(s.places[repeated[stop - len(s.places) : stop]]) for s, stop in zip(shards, stops)]

@@ -102,7 +102,7 @@ def _with_text(texts: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
 
 
 def _merge(contents: DataFrame, length: int) -> DataFrame:
-    """`fragment` and `start` of each window that also starts elsewhere in a fragment around the same anchor."""
+    """Runs of windows that also start elsewhere in a fragment around the same anchor: `fragment`, `first`, `last`."""
     size = contents.agg(F.sum(F.length("content"))).first()[0] or 0
 
     def run(table: pa.Table) -> pa.Table:
@@ -118,16 +118,18 @@ def _merge(contents: DataFrame, length: int) -> DataFrame:
             shards.append(bwt.transform(strings[at:end]))
             owners.append((at, np.cumsum([0, *(len(s) + 1 for s in strings[at:end])])))
             at = end
-        found, starts = [], []
+        found, firsts, lasts = [], [], []
         for (at, bounds), places in zip(owners, bwt.repeated_places(shards, length)):
             which = np.searchsorted(bounds, places, side="right") - 1
-            found.append(at + which)
-            starts.append(places - bounds[which])
+            new = np.flatnonzero((np.diff(places, prepend=-2) != 1) | (np.diff(which, prepend=-1) != 0))
+            found.append(at + which[new])
+            firsts.append((places - bounds[which])[new])
+            lasts.append((places - bounds[which])[np.append(new[1:], len(places)) - 1] if len(new) else new)
         fragment = np.array(names, dtype=np.int64)[np.concatenate(found)]
-        return pa.table({"fragment": fragment, "start": np.concatenate(starts)})
+        return pa.table({"fragment": fragment, "first": np.concatenate(firsts), "last": np.concatenate(lasts)})
 
     bucket = F.pmod(F.xxhash64("anchor"), F.lit(1 + size // BUCKET_BYTES))
-    return contents.withColumn("bucket", bucket).groupBy("bucket").applyInArrow(run, "fragment long, start long")
+    return contents.withColumn("bucket", bucket).groupBy("bucket").applyInArrow(run, "fragment long, first long, last long")
 
 
 def _count_windows(contents: DataFrame, length: int) -> DataFrame:
@@ -142,7 +144,7 @@ def _count_windows(contents: DataFrame, length: int) -> DataFrame:
 
     windows = stored(contents.mapInArrow(run, "fragment long, start long, window long"), "windows")
     repeated = stored(windows.groupBy("window").count().where("count > 1").select("window"), "repeated-windows")
-    return windows.join(repeated, "window").select("fragment", "start")
+    return windows.join(repeated, "window").select("fragment", F.col("start").alias("first"), F.col("start").alias("last"))
 
 
 def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
@@ -161,25 +163,9 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     contents = stored(_with_text(texts, wanted, length).join(unsure.select("anchor", "variants"), "anchor"), "fragment-contents")
     several = F.col("variants") > MERGED_FRAGMENTS
     found = _merge(contents.where(~several), length).union(_count_windows(contents.where(several), length))
-    # neighbouring windows make one span
-    part = found.groupBy("fragment").agg(F.sort_array(F.collect_set("start")).alias("starts"))
-    marks = stored(part, "repeated-windows")
-    whole = distinct.where("copies > 1").select("fragment", F.lit(None).cast("array<long>").alias("starts"))
-    partly = marks.join(distinct.where("copies > 1").select("fragment"), "fragment", "left_anti")
-    verdicts = stored(whole.union(partly.select("fragment", "starts")), "fragment-repeats")
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys, first, last = [], [], []
-            for key, start, windows, starts in zip(*(batch[c].to_pylist() for c in ("key", "start", "windows", "starts"))):
-                at = np.arange(windows) if starts is None else np.array(starts)
-                gaps = np.flatnonzero(np.diff(at) > 1)
-                first += (start + at[np.append(0, gaps + 1)]).tolist()
-                last += (start + at[np.append(gaps, len(at) - 1)] + length).tolist()
-                keys += [key] * (len(gaps) + 1)
-            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (keys, first, last)], ["key", "start", "end"])
-
-    spans = met.select("key", "start", "windows", "fragment").join(verdicts, "fragment").mapInArrow(run, "key long, start long, end long")
+    copied = distinct.where("copies > 1").select("fragment", F.lit(0).cast("long").alias("first"), (F.col("one.windows") - 1).alias("last"))
+    runs = stored(copied.union(found), "repeated-windows")
+    spans = met.join(runs, "fragment").select("key", (F.col("start") + F.col("first")).alias("start"), (F.col("start") + F.col("last") + length).alias("end"))
     return spans.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
 
@@ -205,7 +191,7 @@ def _remaining(data: bytes, spans: list[dict[str, int]] | None) -> tuple[list[di
 
 
 def repeats(docs: DataFrame, length: int = 200, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Find every byte covered by a `length`-byte string (a multiple of 8) that also starts elsewhere in the corpus.
+    """Find every byte covered by a `length`-byte string (a multiple of 40) that also starts elsewhere in the corpus.
 
     Strings are compared as the texts came in, within and across documents, and never reach over the end of one. All
     occurrences count, the first too. Returns `id`, `n_bytes`, `removed` (array of disjoint spans `start`, `end` in
