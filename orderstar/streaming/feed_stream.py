@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from orderstar.markets import MARKETS
 from orderstar.plans.curate import curate_into
-from orderstar.plans.star import touched_months
+from orderstar.plans.progress import Progress
 from orderstar.schemas import STAGED_SCHEMA, USD_SUM
 from orderstar.sources.load import load_feed, refresh_rates
 from orderstar.sources.warehouse import Warehouse
@@ -95,20 +95,20 @@ def curated_upsert_stream(
 
     Each batch is loaded, then every (market, order month) it touches is curated
     again from all rows loaded so far and replaced whole, which upserts each
-    touched market-day with the rows of its newest delivery.
+    touched market-day with the rows of its newest delivery.  Loads that a stopped
+    batch left unfinished are made up for by the next batch.
     """
     refresh_rates(wh, raw_rates)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        result = load_feed(wh, batch)
-        if not result.loaded_any:
-            return
-        touched = touched_months(wh, result)
-        if touched.isEmpty():
-            return
-        curate_into(wh, MARKETS.values(), touched=touched)
-        if with_daily_totals:
-            _replace_daily_totals(wh, touched)
+        load_feed(wh, batch)
+        progress = Progress(wh, "curated_stream_with_totals" if with_daily_totals else "curated_stream")
+        touched = progress.months()
+        if not touched.isEmpty():
+            curate_into(wh, MARKETS.values(), touched=touched)
+            if with_daily_totals:
+                _replace_daily_totals(wh, touched)
+        progress.finish()
 
     _run(staged_file_stream(spark, staged_dir, max_files_per_trigger), handle, wh.checkpoint("curated_stream"))
 
