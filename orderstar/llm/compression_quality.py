@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderstar.llm.labelled import Calibration, class_sizes, sample
+from orderstar.llm.words import in_slices
 
 #: Labelled documents of each class that make a dictionary, and as many that calibrate.
 EXAMPLES_PER_CLASS = 2000
@@ -42,7 +43,7 @@ def size_difference(text: bytes, bad: bytes, good: bytes) -> float:
 def _differences(docs: DataFrame, dictionaries: object) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bad, good = dictionaries.value
-        for batch in batches:
+        for batch in in_slices(batches):
             raw = [size_difference((text or "").encode(), bad, good) for text in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays([*(batch[c] for c in names), pa.array(raw, pa.float64())], [*names, "difference"])
 

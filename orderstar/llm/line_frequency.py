@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderstar.llm.storage import stored
-from orderstar.llm.words import BYTE_CODES, IS_SPACE, Piece, mix, pieces, sequence_hashes, span_hashes
+from orderstar.llm.words import BYTE_CODES, IS_SPACE, Piece, in_slices, mix, pieces, sequence_hashes, span_hashes
 
 #: A line is boilerplate in a host where at least so many different documents hold it ...
 MIN_DOCUMENTS = 20
@@ -183,7 +183,7 @@ def remove_boilerplate(docs: DataFrame, verdicts: DataFrame, id_column: str = "d
     joined = docs.join(marks, docs[id_column].eqNullSafe(marks["__id"])).drop("__id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             texts = [
                 _without_lines(text, set(lines)) if text and lines else text
                 for text, lines in zip(batch[text_column].to_pylist(), batch["__boilerplate"].to_pylist())

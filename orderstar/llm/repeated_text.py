@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from orderstar.llm import bwt
 from orderstar.llm.storage import stored
-from orderstar.llm.words import BYTE_CODES, powers, span_hashes, text_bytes
+from orderstar.llm.words import BYTE_CODES, in_slices, powers, span_hashes, text_bytes
 
 _ANCHOR_BYTES = 32
 #: Bytes of fragments in one merge, on average, and in one of its shards.
@@ -202,7 +202,7 @@ def repeats(docs: DataFrame, length: int = 200, id_column: str = "doc_id", text_
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-        for batch in batches:
+        for batch in in_slices(batches):
             data = [(text or "").encode() for text in batch["text"].to_pylist()]
             found = [_remaining(x, spans) for x, spans in zip(data, batch["__spans"].to_pylist())]
             yield pa.RecordBatch.from_arrays(
@@ -219,7 +219,7 @@ def without_repeats(docs: DataFrame, length: int = 200, id_column: str = "doc_id
     columns = docs.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             texts = [
                 _remaining(text.encode(), spans)[1].decode(errors="ignore") if spans else text
                 for text, spans in zip(batch[text_column].to_pylist(), batch["__spans"].to_pylist())

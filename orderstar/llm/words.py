@@ -118,3 +118,10 @@ def pieces(texts: pa.Array, separators: np.ndarray = IS_SPACE, most: int = PIECE
         last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + most, side="right")) - 1)
         yield split(data[bounds[first] : bounds[last]], bounds[first : last + 1] - bounds[first], first, separators)
         first = last
+
+
+def in_slices(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
+    """The same rows in small batches, for work that makes Python objects of texts."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
