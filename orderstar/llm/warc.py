@@ -80,10 +80,10 @@ def write_archives(pages: DataFrame, path: str, id_column: str = "page_id", url_
         F.col(url_column).cast("string").alias("url"),
         F.coalesce(F.col(html_column).cast("string"), F.lit("")).alias("html"),
         F.date_format(F.coalesce(F.col(time_column).cast("timestamp"), F.timestamp_seconds(F.lit(0))), "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("time"),
-    )
-    digests = stored(pages.where(F.octet_length("html") >= least_bytes).select("id", F.sha1("html").alias("digest")), "payload-digests")
+    ).withColumn("digest", F.sha1("html"))
+    digests = stored(pages.where(F.octet_length("html") >= least_bytes).select("id", "digest"), "payload-digests")
     shared = stored(digests.groupBy("digest").agg(F.max("id").alias("refers_to"), F.count("*").alias("n")).where("n > 1"), "shared-payloads")
-    revisits = digests.join(shared, "digest").where("id != refers_to").select("id", "refers_to").distinct()
+    revisits = digests.join(shared, "digest").where("id != refers_to").select("id", "digest", "refers_to").distinct()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -92,7 +92,7 @@ def write_archives(pages: DataFrame, path: str, id_column: str = "page_id", url_
                 # the writer ends each row with the record's last line feed
                 yield pa.RecordBatch.from_arrays([pa.array([record(*row)[:-1] for row in rows], pa.string())], ["value"])
 
-    records = pages.join(revisits, "id", "left").select("id", "url", "time", "html", "refers_to").mapInArrow(run, "value string")
+    records = pages.join(revisits, ["id", "digest"], "left").select("id", "url", "time", "html", "refers_to").mapInArrow(run, "value string")
     records.write.text(path, compression="gzip", lineSep="\n")
 
 

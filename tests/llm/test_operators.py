@@ -197,6 +197,8 @@ def test_archives_round_trip_in_order(spark):
         r = by_id[i]
         assert (r.payload_bytes, r.payload_digest) == (len((h or "").encode()), warc.base32_sha1((h or "").encode()))
         assert (r.record_type, r.refers_to) == (("response", None) if same == i else ("revisit", same))
+    repeated = warc.archived(spark.createDataFrame([(1, "u", "a", None), (1, "u", "b", None), (2, "u", "a", None)], pages.schema)).collect()
+    assert sorted((r.id, r.payload_digest == warc.base32_sha1(b"a"), r.refers_to) for r in repeated if r.id == 1) == [(1, False, None), (1, True, 2)]
     for k in (1, 2, 3, 7):
         runs = [sorted(random.randrange(50) for _ in range(random.randrange(9))) for _ in range(k)]
         assert list(warc.merge([[(x,) for x in r] for r in runs])) == sorted((x,) for r in runs for x in r)
