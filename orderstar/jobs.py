@@ -14,19 +14,20 @@ from pyspark.sql import functions as F
 
 from orderstar.markets import MARKETS
 from orderstar.plans import audit, reports
-from orderstar.plans.curate import curate, curate_into, stored_curated, union_markets
+from orderstar.plans.curate import curate, curate_into, latest_run_audit, stored_curated, union_markets
 from orderstar.plans.inputs import curated_sales, fx_rates, loaded_feed, staged_feed
 from orderstar.operators.topk import limit_rows
 from orderstar.plans import dimensions
 from orderstar.plans.dimensions import CUSTOMER as CUSTOMER_DIM
 from orderstar.plans.dimensions import DATE, PAYMENT as PAYMENT_DIM, PRODUCT as PRODUCT_DIM, PROMO_CODE, REGION
 from orderstar.plans.replay import replay_customer_keys
-from orderstar.plans.star import build_star, reconcile_fact, refresh, stored_fact
+from orderstar.plans.star import build_star, curate_unfinished, reconcile_fact, refresh, stored_fact
 from orderstar.plans.star import check_star_keys as check_keys_of
+from orderstar.plans.star_reports import sales_rollup
 from orderstar.schemas import SOURCE_COLUMNS
 from orderstar.session import fresh_folder
 from orderstar.sources import landing
-from orderstar.sources.feed import file_reconcile, parse_feed, reject_rows
+from orderstar.sources.feed import file_reconcile, parse_feed, reject_rows, rejects_by_first_column
 from orderstar.sources.load import load_feed, load_rates_into, refresh_rates
 from orderstar.sources.tables import read_table
 from orderstar.sources.warehouse import Warehouse
@@ -308,6 +309,21 @@ def failed_loads_without_retry(spark: SparkSession, tables_dir: str) -> DataFram
     )
 
 
+def rejected_orders_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected records per market, file and month by their first failing column."""
+    return rejects_by_first_column(parse_feed(staged_feed(spark, tables_dir)))
+
+
+def correction_effect_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How correction deliveries changed each month's orders and revenue."""
+    return audit.correction_effect(loaded_feed(spark, tables_dir), fx_rates(spark, tables_dir))
+
+
+def customer_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    columns = ["country", "order_dt", "usd_total_order_amt", *reports.CUSTOMER]
+    return reports.cohort_retention(curated_sales(spark, tables_dir, columns=columns))
+
+
 def customer_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Smoke check of the shared customer table: the ten smallest customer keys with four columns."""
     customers = read_table(spark, tables_dir, "customer")
@@ -388,6 +404,40 @@ def rerun_corrected_day(spark: SparkSession, tables_dir: str, cutoff: str = "202
     return stored_curated(wh)
 
 
+def resume_stopped_refresh(spark: SparkSession, tables_dir: str, cutoff: str = "2025-09-01") -> DataFrame:
+    """The fact after two refreshes that stopped halfway and a third that makes up for both.
+
+    The first stops when its files (older than ``cutoff``) are loaded, the second when its sales are curated.
+    """
+    wh = _warehouse(spark, "resume_stopped_refresh")
+    staged = staged_feed(spark, tables_dir)
+    dimensions.seed(wh, PRODUCT_DIM, read_table(spark, tables_dir, "known_products"))
+    refresh_rates(wh, read_table(spark, tables_dir, "fx_rates"))
+    load_feed(wh, staged.filter(F.col("file_modified") < F.lit(cutoff).cast("timestamp_ntz")))
+    load_feed(wh, staged)
+    curate_unfinished(wh)
+    refresh(wh, staged)
+    return stored_fact(wh)
+
+
+def dimension_growth(spark: SparkSession, tables_dir: str, cutoffs: tuple[str, ...] = ("2024-01-01", "2025-01-01")) -> DataFrame:
+    """Members added per dimension by a refresh up to each cutoff, one with the rest, and one without new files."""
+    wh = _warehouse(spark, "dimension_growth")
+    staged = staged_feed(spark, tables_dir)
+    rates = read_table(spark, tables_dir, "fx_rates")
+    known = read_table(spark, tables_dir, "known_products")
+    for cutoff in cutoffs:
+        refresh(wh, staged.filter(F.col("file_modified") < F.lit(cutoff).cast("timestamp_ntz")), rates, known)
+    refresh(wh, staged, rates, known)
+    refresh(wh, staged, rates, known)
+    return dimensions.growth(wh)
+
+
+def star_sales_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the star, then report its sales with subtotals by year, quarter, country and brand."""
+    return sales_rollup(_star_warehouse(spark, tables_dir, "star_sales_rollup"))
+
+
 def star_refresh_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     """List landed files, load those no earlier load took, curate and refresh the star; returns the fact.
 
@@ -417,12 +467,7 @@ def fact_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def curate_run_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Curate, then report per country and month the curated rows, those without a rate, and undated rows."""
     wh = _curated_warehouse(spark, tables_dir, "curate_run_audit")
-    runs = wh.read_curate_runs()
-    return runs.groupBy("country", "order_month").agg(
-        F.sum("curated_rows").cast("bigint").alias("curated_rows"),
-        F.sum("rows_without_rate").cast("bigint").alias("rows_without_rate"),
-        F.sum("undated_rows").cast("bigint").alias("undated_rows"),
-    )
+    return latest_run_audit(wh)
 
 
 def load_history_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

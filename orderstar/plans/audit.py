@@ -13,10 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderstar.functions.dates import month_start
+from orderstar.functions.numbers import to_usd
 from orderstar.functions.text import brand_of, part_count, split_key
+from orderstar.markets import MARKETS
 from orderstar.operators.latest import latest_delivery
-from orderstar.plans.curate import fulfilled
-from orderstar.schemas import BUSINESS_FIELDS
+from orderstar.plans.curate import CURATED_SALES_SQL, candidates, fulfilled, with_rates
+from orderstar.schemas import BUSINESS_FIELDS, USD_SUM
 from orderstar.sources.feed import LOAD_REJECTS_SQL, LOADED_FEED_SQL, PARSED_FEED_SQL, distinct_records
 
 STATUS_FIELDS = {"payment": ("payment_status", "Paid"), "shipping": ("shipping_status", "Delivered")}
@@ -281,6 +284,50 @@ LATE_CORRECTIONS_SQL = _with_loaded(
 )
 
 
+def correction_effect(loaded: DataFrame, rates: DataFrame) -> DataFrame:
+    """Per country and month: sales by each day's first delivery against sales by its newest one.
+
+    Rows are summed per day and delivery time first; the window over one day sees only these sums.
+    """
+    markets = list(MARKETS.values())
+    priced = with_rates(candidates(loaded, markets), rates, markets)
+    deliveries = priced.groupBy(F.col("market").alias("country"), "order_dt", "file_modified").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum(to_usd(F.col("final_order_amount"), F.col("exchange_rate"))).alias("usd")
+    )
+    day = Window.partitionBy("country", "order_dt")
+    is_first = F.col("file_modified") == F.min("file_modified").over(day)
+    is_current = F.col("file_modified") == F.max("file_modified").over(day)
+    months = (
+        deliveries.withColumns({"is_first": is_first, "is_current": is_current})
+        .groupBy("country", month_start(F.col("order_dt")).alias("month_start"))
+        .agg(
+            F.count(F.when(F.col("is_current") & ~F.col("is_first"), True)).alias("corrected_days"),
+            F.sum(F.when(F.col("is_first"), F.col("orders")).otherwise(0)).alias("first_orders"),
+            F.sum(F.when(F.col("is_current"), F.col("orders")).otherwise(0)).alias("current_orders"),
+            F.sum(F.when(F.col("is_first"), F.col("usd"))).cast(USD_SUM).alias("first_usd"),
+            F.sum(F.when(F.col("is_current"), F.col("usd"))).cast(USD_SUM).alias("current_usd"),
+        )
+    )
+    return months.withColumn("usd_change", F.col("current_usd") - F.col("first_usd"))
+
+
+def _first_deliveries_sql() -> str:
+    """Sales as curated from each day's first delivery instead of its newest."""
+    return CURATED_SALES_SQL.replace("max(file_modified) AS newest", "min(file_modified) AS newest")
+
+
+CORRECTION_EFFECT_BY_MONTH_SQL = f"""WITH
+days AS (SELECT market AS country, order_dt, count(DISTINCT file_modified) AS times FROM ({LOADED_FEED_SQL})
+  WHERE payment_status = 'Paid' AND shipping_status = 'Delivered' AND order_dt IS NOT NULL GROUP BY ALL),
+corrected AS (SELECT country, date_trunc('month', order_dt)::DATE AS month_start, CAST(count(*) FILTER (WHERE times > 1) AS BIGINT) AS corrected_days FROM days GROUP BY ALL),
+f AS (SELECT country, date_trunc('month', order_dt)::DATE AS month_start, CAST(count(*) AS BIGINT) AS first_orders,
+  CAST(sum(usd_total_order_amt) AS DECIMAL(33,8)) AS first_usd FROM ({_first_deliveries_sql()}) GROUP BY ALL),
+c AS (SELECT country, date_trunc('month', order_dt)::DATE AS month_start, CAST(count(*) AS BIGINT) AS current_orders,
+  CAST(sum(usd_total_order_amt) AS DECIMAL(33,8)) AS current_usd FROM ({CURATED_SALES_SQL}) GROUP BY ALL)
+SELECT country, month_start, corrected_days, first_orders, current_orders, first_usd, current_usd, current_usd - first_usd AS usd_change
+FROM corrected JOIN f USING (country, month_start) JOIN c USING (country, month_start)"""
+
+
 def undated_sales_audit(loaded: DataFrame) -> DataFrame:
     """Loaded rows without an order date per market and file; they can never be curated."""
     undated = loaded.filter(F.col("order_dt").isNull())

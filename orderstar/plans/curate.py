@@ -49,6 +49,16 @@ def candidates(loaded: DataFrame, markets: list[Market]) -> DataFrame:
     return loaded.filter(F.col("market").isin(codes) & fulfilled(loaded) & F.col("order_dt").isNotNull())
 
 
+def with_rates(rows: DataFrame, rates: DataFrame, markets: list[Market]) -> DataFrame:
+    """Each row with the ``exchange_rate`` of its market and day; NULL on a day without one."""
+    rate_cols = sorted({m.rate_column for m in markets})
+    # One row per day, validated unique on load: bounded by the calendar, not by sales volume.
+    day_rates = F.broadcast(rates.select(F.col("rate_date"), *rate_cols))
+    rate = _by_market(markets, lambda m: F.col(m.rate_column)).cast("decimal(15,7)")
+    joined = rows.join(day_rates, rows["order_dt"] == day_rates["rate_date"], "left")
+    return joined.withColumn("exchange_rate", rate).drop("rate_date", *rate_cols)
+
+
 def curate(
     loaded: DataFrame,
     rates: DataFrame,
@@ -64,11 +74,8 @@ def curate(
     kept = candidates(loaded, markets)
     versions = candidates(loaded_with_repeats, markets) if loaded_with_repeats is not None else None
     newest = latest_delivery(kept, ["market", "order_dt"], "file_modified", versions_from=versions)
-    rate_cols = sorted({m.rate_column for m in markets})
-    # One row per day, validated unique on load: bounded by the calendar, not by sales volume.
-    day_rates = F.broadcast(rates.select(F.col("rate_date"), *rate_cols))
-    joined = newest.join(day_rates, newest["order_dt"] == day_rates["rate_date"], "left")
-    rate = _by_market(markets, lambda m: F.col(m.rate_column)).cast("decimal(15,7)")
+    joined = with_rates(newest, rates, markets)
+    rate = F.col("exchange_rate")
     has_key = "sales_order_key" in loaded.columns
     cols = {
         "sales_order_key": F.col("sales_order_key") if has_key else F.lit(None).cast("bigint"),
@@ -151,11 +158,15 @@ def curate_into(
     rates = wh.read_rates()
     cur = curate(source, rates, markets).withColumn("order_month", order_month(F.col("order_dt")))
     wh.replace_partitions(cur, wh.curated, ["country", "order_month"])
-    _record_curate_run(wh, codes, source, touched)
+    _record_curate_run(wh, codes, touched)
 
 
-def _record_curate_run(wh: Warehouse, codes: list[str], source: DataFrame, touched: DataFrame | None) -> None:
-    """Audit counts per country and month: curated rows, rows without a rate, undated paid+delivered rows."""
+def _record_curate_run(wh: Warehouse, codes: list[str], touched: DataFrame | None) -> None:
+    """Audit counts per country and month: curated rows, rows without a rate, undated paid+delivered rows.
+
+    Undated rows belong to no month, so every run counts those of all loads.
+    """
+    source = wh.read_source().filter(F.col("market").isin(codes))
     curated = wh.read_curated().filter(F.col("country").isin(codes))
     if touched is not None:
         curated = curated.join(
@@ -184,6 +195,13 @@ def _record_curate_run(wh: Warehouse, codes: list[str], source: DataFrame, touch
     wh.append(run.select("run_at", "country", "order_month", "curated_rows", "rows_without_rate", "undated_rows").coalesce(1), wh.curate_runs)
 
 
+def latest_run_audit(wh: Warehouse) -> DataFrame:
+    """The audit counts of the last curation of each country and order month."""
+    counts = ["curated_rows", "rows_without_rate", "undated_rows"]
+    last = wh.read_curate_runs().groupBy("country", "order_month").agg(F.max_by(F.struct(*counts), "run_at").alias("last"))
+    return last.select("country", "order_month", *[F.col(f"last.{c}") for c in counts])
+
+
 def stored_curated(wh: Warehouse) -> DataFrame:
     return wh.read_curated().select(*CURATED_COLUMNS)
 

@@ -14,9 +14,10 @@ never gathers a dimension into one task.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -143,6 +144,21 @@ def seed(wh: Warehouse, dim: Dimension, rows: DataFrame) -> None:
         wh.replace(rows.select(*[F.col(f.name).cast(f.dataType) for f in dim.schema.fields]), wh.dimension(dim.name))
 
 
+def record_run(wh: Warehouse) -> None:
+    """Note how many members each dimension has; the first record, numbered 0, is what the first run found."""
+    last = wh.read_dimension_runs().agg(F.max("run_no")).first()[0]
+    sizes = [stored(wh, d).agg(F.lit(d.name.removesuffix("_dim")).alias("dimension"), F.count(F.lit(1)).alias("members_total")) for d in DIMENSIONS]
+    run = F.lit(0 if last is None else last + 1).alias("run_no")
+    wh.append(reduce(DataFrame.unionByName, sizes).select(run, "dimension", "members_total").coalesce(1), wh.dimension_runs)
+
+
+def growth(wh: Warehouse) -> DataFrame:
+    """Members that each run added to each dimension, and how many there were after it."""
+    before = F.lag("members_total").over(Window.partitionBy("dimension").orderBy("run_no"))
+    runs = wh.read_dimension_runs().withColumn("members_added", F.col("members_total") - before)
+    return runs.where("run_no > 0").select("run_no", "dimension", "members_added", "members_total")
+
+
 def insert_new_members(wh: Warehouse, dim: Dimension, members: DataFrame, attributes=None) -> int:
     """Append members whose natural key is not stored yet; returns how many were added (0 writes nothing)."""
     current = stored(wh, dim)
@@ -156,7 +172,7 @@ def insert_new_members(wh: Warehouse, dim: Dimension, members: DataFrame, attrib
     try:
         added = out.count()
         if added:
-            wh.append(out.coalesce(max(1, min(64, added // 1_000_000 + 1))), wh.dimension(dim.name))
+            wh.append(out.coalesce(added // 1_000_000 + 1), wh.dimension(dim.name))
         return added
     finally:
         out.unpersist()

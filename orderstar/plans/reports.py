@@ -415,6 +415,47 @@ GROUP BY a.country, a.month_start""".lstrip()
 )
 
 
+def cohort_retention(curated: DataFrame) -> DataFrame:
+    """Customers by the month of their first order: how many buy in each later month, and for how much.
+
+    Rows are first summed per customer and month, so the window over one customer sees a row a month at most.
+    """
+    customer = ["country", *CUSTOMER]
+    monthly = curated.groupBy(*customer, month_start(F.col("order_dt")).alias("month")).agg(_usd_sum().alias("usd"))
+    cohort = F.min("month").over(Window.partitionBy(*customer))
+    active = (
+        monthly.withColumn("cohort_month", cohort)
+        .groupBy("country", "cohort_month", "month")
+        .agg(_orders().alias("active_customers"), F.sum("usd").cast(USD_SUM).alias("usd_total"))
+    )
+    # All customers of a cohort buy in its first month.
+    size = F.max(F.when(F.col("month") == F.col("cohort_month"), F.col("active_customers"))).over(
+        Window.partitionBy("country", "cohort_month")
+    )
+    return active.withColumn("cohort_customers", size).select(
+        "country",
+        "cohort_month",
+        F.months_between("month", "cohort_month").cast("int").alias("months_since"),
+        "cohort_customers",
+        "active_customers",
+        (F.col("active_customers") / F.col("cohort_customers")).cast("double").alias("retention"),
+        "usd_total",
+    )
+
+
+CUSTOMER_COHORT_RETENTION_SQL = _with_curated(
+    """, named AS (SELECT country, who AS customer, date_trunc('month', order_dt)::DATE AS month, usd_total_order_amt AS usd
+  FROM (SELECT *, {'n': customer_name, 'c': contact_no, 'a': shipping_address} AS who FROM curated)),
+cohorts AS (SELECT country, customer, min(month) AS cohort_month FROM named GROUP BY ALL),
+sizes AS (SELECT country, cohort_month, count(*) AS n FROM cohorts GROUP BY ALL)
+SELECT country, cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_since,
+  CAST(any_value(n) AS BIGINT) AS cohort_customers, CAST(count(DISTINCT customer) AS BIGINT) AS active_customers,
+  CAST(count(DISTINCT customer) AS DOUBLE) / any_value(n) AS retention, CAST(sum(usd) AS DECIMAL(33,8)) AS usd_total
+FROM named JOIN cohorts USING (country, customer) JOIN sizes USING (country, cohort_month)
+GROUP BY country, cohort_month, month""".lstrip()
+)
+
+
 def customer_namesakes(curated: DataFrame) -> DataFrame:
     named = curated.filter(F.col("customer_name").isNotNull())
     return (
@@ -438,14 +479,9 @@ HAVING count(DISTINCT {'c': contact_no, 'a': shipping_address}) >= 2"""
 # --- products ------------------------------------------------------------------------------------
 
 def counts_with_total(df: DataFrame, key: str, name: str = "orders") -> DataFrame:
-    """Rows per ``key`` (NULL its own value) with the grand total on every row, from one aggregation.
-
-    A rollup produces the per-key counts and the total row in the same pass; the
-    total is then spread over the (small, one row per key) result.
-    """
-    rolled = df.rollup(key).agg(F.count(F.lit(1)).alias(name), F.grouping(key).alias("_is_total"))
-    total = F.max(F.when(F.col("_is_total") == 1, F.col(name))).over(Window.partitionBy())
-    return rolled.withColumn("_total", total).filter(F.col("_is_total") == 0).drop("_is_total")
+    """Rows per ``key`` (NULL its own value) with the grand total, a scalar sum of these counts, on every row."""
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias(name))
+    return counts.withColumn("_total", counts.agg(F.sum(name)).scalar())
 
 
 def product_order_share(curated: DataFrame, k: int = 20) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderstar.functions.dates import parse_iso_date
+from orderstar.functions.dates import month_start, parse_iso_date
 from orderstar.functions.numbers import parse_decimal, parse_whole
 from orderstar.functions.text import blank_to_null
 from orderstar.markets import MARKETS, Market
@@ -137,6 +137,20 @@ def reject_rows(parsed: DataFrame) -> DataFrame:
     ).select("file_path", "file_row", "market", "column_name", "raw_value")
 
 
+def rejects_by_first_column(parsed: DataFrame) -> DataFrame:
+    """Rejected records per market, file and order month, each counted once under its first failing column."""
+    return (
+        _rejected(parsed)
+        .groupBy(
+            "market",
+            "file_path",
+            month_start(F.col("order_dt")).alias("month_start"),
+            F.col(REJECTS)[0]["column_name"].alias("first_failed_column"),
+        )
+        .agg(F.count(F.lit(1)).alias("rejected_records"))
+    )
+
+
 def first_errors(parsed: DataFrame) -> DataFrame:
     """Per file: the first rejected record's line and a message naming its first bad field."""
     bad = _rejected(parsed).select(
@@ -229,3 +243,9 @@ LOAD_REJECTS_SQL = (
     "SELECT file_path, file_row, market, r.column_name AS column_name, r.raw_value AS raw_value "
     "FROM (SELECT file_path, file_row, market, unnest(reject_list) AS r FROM (" + PARSED_FEED_SQL + "))"
 )
+
+REJECTED_ORDERS_BY_REASON_SQL = (
+    "SELECT market, file_path, CAST(date_trunc('month', order_dt) AS DATE) AS month_start, "
+    "reject_list[1].column_name AS first_failed_column, CAST(count(*) AS BIGINT) AS rejected_records "
+    f"FROM ({PARSED_FEED_SQL}) WHERE rejects > 0 GROUP BY ALL"
+)

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,6 +28,12 @@ log = logging.getLogger(__name__)
 RATE_SCALE = {"usd2jp": 5}
 
 
+def read_rate_file(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of a landed rate file: CSV with a header line, all text; an empty field is NULL."""
+    schema = ", ".join(f"{c} string" for c in ["rate_date", *RATE_COLUMNS])
+    return spark.read.schema(schema).option("header", "true").option("enforceSchema", "false").csv(path)
+
+
 class RateFileError(ValueError):
     """The rate file has an invalid or conflicting line; nothing was loaded."""
 

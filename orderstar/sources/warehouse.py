@@ -54,6 +54,14 @@ CURATE_RUN_SCHEMA = T.StructType(
     ]
 )
 
+DIMENSION_RUN_SCHEMA = T.StructType(
+    [
+        T.StructField("run_no", T.IntegerType()),
+        T.StructField("dimension", T.StringType()),
+        T.StructField("members_total", T.LongType()),
+    ]
+)
+
 PARTITIONED_CURATED = T.StructType(CURATED_SCHEMA.fields + [T.StructField("order_month", T.StringType())])
 PARTITIONED_FACT = T.StructType(
     FACT_SCHEMA.fields
@@ -110,6 +118,10 @@ class Warehouse:
     def curate_runs(self) -> str:
         return f"{self.root}/audit/curate_runs"
 
+    @property
+    def dimension_runs(self) -> str:
+        return f"{self.root}/audit/dimension_runs"
+
     @property
     def rates(self) -> str:
         return f"{self.root}/common/exchange_rate"
@@ -159,6 +171,9 @@ class Warehouse:
     def read_curate_runs(self) -> DataFrame:
         return self.read(self.curate_runs, CURATE_RUN_SCHEMA)
 
+    def read_dimension_runs(self) -> DataFrame:
+        return self.read(self.dimension_runs, DIMENSION_RUN_SCHEMA)
+
     # writes
     def replace_partitions(
         self, df: DataFrame, path: str, partition_by: list[str], sort_by: list[str] | None = None
