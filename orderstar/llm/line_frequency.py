@@ -3,8 +3,10 @@
 Normalised lines (lower case, single spaces) are hashed, and the different documents of a host that hold a line are
 counted. Lines above the limits are removed, and a document of which too little is left is rejected.
 
-A document that was copied is not boilerplate. Documents are therefore told apart by a signature, the least hash of
-their three-word sequences: copies share it, near copies mostly do, and different texts do not.
+A document that was copied is not boilerplate, so copies count as one document. Texts are told apart by the hash of
+all their words. Near copies are found by bands of many least hashes of their three-word sequences, which must all agree:
+texts with 97% of their sequences in common nearly always share a band, and those with 83%, such as short articles in
+the same long frame, hardly ever do.
 """
 
 from __future__ import annotations
@@ -26,12 +28,16 @@ MIN_SHARE = 0.01
 #: A document is rejected if less than this share of its words is left.
 MIN_WORDS_LEFT = 0.3
 
+#: Near copies agree in all least hashes of at least one band.
+BANDS, BAND_HASHES = 6, 32
+
 SYMBOLS = "#*$%&|<>"
 
 _IS_SYMBOL = np.zeros(256, dtype=bool)
 _IS_SYMBOL[[ord(c) for c in SYMBOLS]] = True
 _STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-_PROFILE = ", ".join(f"{c} long" for c in _STATISTICS) + ", signature long, lines array<long>, line_words array<long>"
+_PROFILE = ", ".join(f"{c} long" for c in _STATISTICS) + ", content long, bands array<long>, lines array<long>, line_words array<long>"
+_FACTORS = np.random.default_rng(6).integers(1, 1 << 63, (BANDS, BAND_HASHES), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def _lines(piece: Piece) -> tuple[np.ndarray, np.ndarray]:
@@ -63,8 +69,17 @@ def _distinct(row: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return order[np.append(True, (r[1:] != r[:-1]) | (h[1:] != h[:-1]))[: len(order)]]
 
 
+def _bands(sequences: np.ndarray, heads: np.ndarray) -> np.ndarray:
+    """One hash per text and band, of the least products of the text's sequence hashes with each factor of the band."""
+    found = np.zeros((len(heads), BANDS), dtype=np.uint64)
+    for band, factors in enumerate(_FACTORS):
+        for factor in factors:
+            found[:, band] = mix(found[:, band] + np.minimum.reduceat(sequences * factor, heads))
+    return found
+
+
 def profile(piece: Piece) -> dict[str, np.ndarray | pa.Array]:
-    """Statistics, signature and lines of each text of a piece."""
+    """Statistics, hashes and lines of each text of a piece."""
     rows, data = piece.rows, piece.data
     words = piece.word_bounds()
     row_of_word = np.repeat(np.arange(rows), np.diff(words))
@@ -92,17 +107,19 @@ def profile(piece: Piece) -> dict[str, np.ndarray | pa.Array]:
     line_words = np.add.reduceat(n_words[order], firsts) if len(firsts) else n_words
     offsets = pa.array(np.searchsorted(line_row, np.arange(rows + 1)).astype(np.int32))
 
-    signature = span_hashes(piece.hashes(), words[:-1], words[1:])  # of texts without a window: all their words
+    content = span_hashes(piece.hashes(), words[:-1], words[1:])
+    bands = np.repeat(content[:, None], BANDS, axis=1)  # of texts without a window
     if len(inside):
         heads = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
-        signature[owner[heads]] = np.minimum.reduceat(sequence_hashes(piece.hashes(), 3)[inside], heads)
+        bands[owner[heads]] = _bands(sequence_hashes(piece.hashes(), 3)[inside], heads)
     return {
         "n_words": np.diff(words),
         "word_chars": _per_text(piece, in_word),
         "n_symbols": _per_text(piece, np.flatnonzero(_IS_SYMBOL[data])),
         "n_dup_lines": np.bincount(row, minlength=rows) - np.bincount(row[exact], minlength=rows),
         "n_repeat_words": np.bincount(row_of_word[repeated[: len(row_of_word)]], minlength=rows),
-        "signature": signature.view(np.int64),
+        "content": content.view(np.int64),
+        "bands": pa.ListArray.from_arrays(pa.array(np.arange(rows + 1, dtype=np.int32) * BANDS), pa.array(bands.view(np.int64).ravel())),
         "lines": pa.ListArray.from_arrays(offsets, pa.array(line_hash.view(np.int64))),
         "line_words": pa.ListArray.from_arrays(offsets, pa.array(line_words.astype(np.int64))),
     }
@@ -116,6 +133,14 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([own["id"], own["host"], *map(pa.array, found.values())], ["id", "host", *found])
 
 
+def _near_copies(texts: DataFrame) -> DataFrame:
+    """`host`, `content` and `document` of texts with near copies in their host; `document` is the largest band they share."""
+    bands = texts.select("host", "content", F.explode("bands").alias("band")).distinct()
+    shared = bands.groupBy("host", "band").agg(F.count("*").alias("texts")).where("texts > 1")
+    largest = bands.join(shared, ["host", "band"]).groupBy("host", "content").agg(F.max(F.struct("texts", "band")).alias("largest"))
+    return largest.select("host", "content", F.col("largest.band").alias("document"))
+
+
 def line_verdicts(
     docs: DataFrame,
     id_column: str = "doc_id",
@@ -138,13 +163,15 @@ def line_verdicts(
     )
     id_type = docs.schema["id"].dataType.simpleString()
     profiles = stored(docs.mapInArrow(_profiles, f"id {id_type}, host string, {_PROFILE}"), "line-profiles")
-    lines = profiles.select(
-        "id", F.coalesce("host", F.lit("")).alias("host"), "signature", F.explode(F.arrays_zip("lines", "line_words")).alias("line")
-    ).select("id", "host", "signature", F.col("line.lines").alias("line"), F.col("line.line_words").alias("words"))
+    texts = profiles.withColumn("host", F.coalesce("host", F.lit("")))
+    lines = texts.select("id", "host", "content", F.explode(F.arrays_zip("lines", "line_words")).alias("line")).select(
+        "id", "host", "content", F.col("line.lines").alias("line"), F.col("line.line_words").alias("words")
+    )
+    held = lines.select("host", "line", "content").distinct().join(_near_copies(texts), ["host", "content"], "left")
     hosts = profiles.groupBy(F.coalesce("host", F.lit("")).alias("host")).agg(F.count("*").alias("documents"))
     frequent = (
-        lines.groupBy("host", "line")
-        .agg(F.countDistinct("signature").alias("holders"))
+        held.groupBy("host", "line")
+        .agg(F.countDistinct(F.coalesce("document", "content")).alias("holders"))
         .where(F.col("holders") >= min_documents)
         .join(hosts, "host")
         .where(F.col("holders") >= min_share * F.col("documents"))

@@ -112,6 +112,15 @@ def test_line_statistics_and_boilerplate(spark, docs, none):
     assert line_frequency.line_verdicts(none).count() == 0
 
 
+def test_pages_that_are_mostly_boilerplate_are_told_from_copies(spark):
+    frame = "\n".join(prose(30) for _ in range(10))
+    original = prose(400).split()
+    pages = [(i, f"{frame}\n{prose(60)}", "framed") for i in range(60)]
+    copies = [(100 + i, "\n".join([" ".join(original[:200]), " ".join([*original[200:399], f"edit{i}"])]), "copied") for i in range(60)]
+    verdicts = line_frequency.line_verdicts(spark.createDataFrame(pages + copies, "doc_id long, text string, source string"))
+    assert {(r.id, r.words_left) for r in verdicts.where("depleted").collect()} == {(i, 60) for i in range(60)}
+
+
 def test_packing_places_every_token_once(docs, none):
     from tokenizers import Tokenizer
 
