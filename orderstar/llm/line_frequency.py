@@ -1,7 +1,7 @@
 """Quality rules from line frequency: lines that many documents of one host share are boilerplate.
 
 Normalised lines (lower case, single spaces) are hashed, and the different documents of a host that hold a line are
-counted. Lines above the limits are removed, and a document of which too little is left is rejected.
+counted. Lines at or above the limit are removed, and a document of which too little is left is rejected.
 
 A document that was copied is not boilerplate, so copies count as one document. Texts are told apart by the hash of
 all their words. Near copies are found by bands of many least hashes of their three-word sequences, which must all agree:
@@ -21,10 +21,8 @@ from pyspark.sql import functions as F
 from orderstar.llm.storage import stored
 from orderstar.llm.words import BYTE_CODES, IS_SPACE, Piece, in_slices, mix, pieces, sequence_hashes, span_hashes
 
-#: A line is boilerplate in a host where at least so many different documents hold it ...
+#: A line is boilerplate in a host where at least so many different documents hold it, however large the host is.
 MIN_DOCUMENTS = 20
-#: ... and at least this share of the host's documents.
-MIN_SHARE = 0.01
 #: A document is rejected if less than this share of its words is left.
 MIN_WORDS_LEFT = 0.3
 
@@ -147,7 +145,6 @@ def line_verdicts(
     text_column: str = "text",
     host_column: str = "source",
     min_documents: int = MIN_DOCUMENTS,
-    min_share: float = MIN_SHARE,
     min_words_left: float = MIN_WORDS_LEFT,
 ) -> DataFrame:
     """One row per document: `id`, text statistics, `boilerplate` (hashes of its lines to remove), `words_left`, `depleted`.
@@ -168,13 +165,10 @@ def line_verdicts(
         "id", "host", "content", F.col("line.lines").alias("line"), F.col("line.line_words").alias("words")
     )
     held = lines.select("host", "line", "content").distinct().join(_near_copies(texts), ["host", "content"], "left")
-    hosts = profiles.groupBy(F.coalesce("host", F.lit("")).alias("host")).agg(F.count("*").alias("documents"))
     frequent = (
         held.groupBy("host", "line")
         .agg(F.countDistinct(F.coalesce("document", "content")).alias("holders"))
         .where(F.col("holders") >= min_documents)
-        .join(hosts, "host")
-        .where(F.col("holders") >= min_share * F.col("documents"))
         .select("host", "line")
     )
     removed = (

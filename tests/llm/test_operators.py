@@ -121,6 +121,12 @@ def test_pages_that_are_mostly_boilerplate_are_told_from_copies(spark):
     assert {(r.id, r.words_left) for r in verdicts.where("depleted").collect()} == {(i, 60) for i in range(60)}
 
 
+def test_boilerplate_does_not_depend_on_the_size_of_the_host(spark):
+    pages = [(i, f"home | news\n{prose(30)}", "h") for i in range(25)] + [(100 + i, COPY, "h") for i in range(3000)]
+    verdicts = line_frequency.line_verdicts(spark.createDataFrame(pages, "doc_id long, text string, source string"))
+    assert {r.id for r in verdicts.where("boilerplate is not null").collect()} == set(range(25))
+
+
 def test_packing_places_every_token_once(docs, none):
     from tokenizers import Tokenizer
 
