@@ -1,4 +1,4 @@
-"""Toxicity by the nearest labelled documents, with exact TF-IDF cosine over a block-max inverted index.
+"""Toxicity by the nearest labelled documents, with exact cosine of weighted TF-IDF vectors over a block-max inverted index.
 
 The index holds a bounded sample of labelled documents, in blocks. For each term and block it knows the largest weight,
 so a text's best possible cosine in a block is known before any document of it is scored. The blocks with the best
@@ -21,9 +21,6 @@ from orderstar.llm.words import IS_SPACE, pieces
 
 #: Labelled documents of each class in the index.
 EXAMPLES_PER_CLASS = 2000
-#: Terms of the index differ in frequency between the classes by at least so many standard errors; other words would
-#: only make texts alike that share a subject.
-MIN_DIFFERENCE = 5.0
 NEIGHBOURS = 20
 BLOCK = 64
 
@@ -37,44 +34,58 @@ def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
+def _by_block(term: np.ndarray, member: np.ndarray, weight: np.ndarray, terms: int, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the postings of each term and block start and end, and their largest weight."""
+    blocks = -(-n // BLOCK)
+    slot = term * blocks + member // BLOCK
+    most = np.zeros(terms * blocks)
+    np.maximum.at(most, slot, weight)
+    bounds = np.searchsorted(slot, np.arange(terms * blocks + 1))
+    pointers = np.lib.stride_tricks.sliding_window_view(bounds, blocks + 1)[::blocks] if terms else np.zeros((0, blocks + 1), dtype=np.int64)
+    return np.ascontiguousarray(pointers), most.reshape(terms, blocks)
+
+
 @dataclass
 class BlockMaxIndex:
     terms: np.ndarray  # hashes, sorted
-    idf: np.ndarray
+    idf: np.ndarray  # times the emphasis on terms that tell the classes apart
     ids: list
     labels: np.ndarray
     pointers: np.ndarray  # postings of term t in block b: pointers[t, b] to pointers[t, b + 1]
+    most: np.ndarray  # largest weight by term and block
     members: np.ndarray
     weights: np.ndarray
-    most: np.ndarray  # largest weight by term and block
 
     @classmethod
-    def build(cls, ids: list, labels: np.ndarray, hashes: list[np.ndarray], min_difference: float) -> BlockMaxIndex:
+    def build(cls, ids: list, labels: np.ndarray, hashes: list[np.ndarray]) -> BlockMaxIndex:
         """`hashes` has the words of each example, `labels` its class, 0 or 1."""
         n = len(ids)
         owner = np.repeat(np.arange(n), [len(h) for h in hashes])
         pairs = np.stack([np.concatenate([np.zeros(0, dtype=np.uint64), *hashes]), owner.astype(np.uint64)], axis=1)
         pairs, counts = np.unique(pairs, axis=0, return_counts=True)
-        terms, of, holders = np.unique(pairs[:, 0], return_inverse=True, return_counts=True)
-        ones = np.bincount(of, labels[pairs[:, 1].astype(np.int64)], minlength=len(terms))
+        terms, term, holders = np.unique(pairs[:, 0], return_inverse=True, return_counts=True)
+        member = pairs[:, 1].astype(np.int64)
+        ones = np.bincount(term, labels[member], minlength=len(terms))
         n1 = max(1, int(labels.sum()))
         n0 = max(1, n - n1)
+        # in standard errors; without this emphasis, texts would mostly be alike that share a subject
         share = (holders + 1) / (n + 2)
-        kept = np.abs(ones / n1 - (holders - ones) / n0) >= min_difference * np.sqrt(share * (1 - share) * (1 / n1 + 1 / n0))
-        terms, idf = terms[kept], np.log((1 + n) / (1 + holders[kept])) + 1e-9
-        term, member = np.searchsorted(terms, pairs[:, 0]), pairs[:, 1].astype(np.int64)
-        known = np.append(terms, 0)[term] == pairs[:, 0]
-        term, member = term[known], member[known]
-        weight = (1 + np.log(counts[known])) * idf[term]
+        difference = np.abs(ones / n1 - (holders - ones) / n0) / np.sqrt(share * (1 - share) * (1 / n1 + 1 / n0))
+        idf = (np.log((1 + n) / (1 + holders)) + 1e-9) * (1 + difference)
+        weight = (1 + np.log(counts)) * idf[term]
         norm = np.sqrt(np.bincount(member, weight**2, minlength=n))
         weight = weight / norm[member]
-        blocks = -(-n // BLOCK)
-        slot = term * blocks + member // BLOCK
-        most = np.zeros(len(terms) * blocks)
-        np.maximum.at(most, slot, weight)
-        bounds = np.searchsorted(slot, np.arange(len(terms) * blocks + 1))
-        pointers = np.lib.stride_tricks.sliding_window_view(bounds, blocks + 1)[::blocks] if len(terms) else np.zeros((0, blocks + 1), dtype=np.int64)
-        return cls(terms, idf, ids, labels, np.ascontiguousarray(pointers), member, weight, most.reshape(len(terms), blocks))
+        return cls(terms, idf, ids, labels, *_by_block(term, member, weight, len(terms), n), member, weight)
+
+    def __getstate__(self) -> dict:
+        """Without the tables by term and block, which are large, mostly empty and quickly made again."""
+        sizes = self.pointers[:, -1] - self.pointers[:, 0]
+        return {k: v for k, v in self.__dict__.items() if k not in ("pointers", "most")} | {"sizes": sizes}
+
+    def __setstate__(self, state: dict) -> None:
+        term = np.repeat(np.arange(len(state["terms"])), state.pop("sizes"))
+        self.__dict__.update(state)
+        self.pointers, self.most = _by_block(term, self.members, self.weights, len(self.terms), len(self.ids))
 
     def vectors(self, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Terms and normalised weights of each text, of which text i has the words bounds[i] to bounds[i + 1]."""
@@ -148,7 +159,7 @@ def toxicity_scores(
     examples = chosen.mapInArrow(words, f"id {id_type}, label int, words array<long>").orderBy("label", "id").toArrow()
     hashes = [np.array(x.as_py(), dtype=np.int64).view(np.uint64) for x in examples["words"]]
     marks = np.array(examples["label"].to_pylist(), dtype=np.int64)
-    index = BlockMaxIndex.build(examples["id"].to_pylist(), marks, hashes, MIN_DIFFERENCE)
+    index = BlockMaxIndex.build(examples["id"].to_pylist(), marks, hashes)
     votes = []
     bounds = np.cumsum([0, *map(len, hashes)])
     for own, (term, weight) in enumerate(index.vectors(np.concatenate([np.zeros(0, dtype=np.uint64), *hashes]), bounds)):

@@ -1,6 +1,7 @@
 """Each operator against a brute-force version on small texts, odd rows included. All texts are made up for the tests."""
 
 import hashlib
+import pickle
 import random
 import re
 import zlib
@@ -243,7 +244,9 @@ def test_classifiers_rank_held_out_texts(spark, none):
 def test_nearest_examples_are_exact():
     rng = np.random.default_rng(1)
     hashes = [rng.zipf(1.3, rng.integers(0, 80)).astype(np.uint64) % np.uint64(500) for _ in range(400)]
-    index = toxicity_neighbours.BlockMaxIndex.build(list(range(400)), rng.integers(0, 2, 400), hashes, 0.0)
+    index = toxicity_neighbours.BlockMaxIndex.build(list(range(400)), rng.integers(0, 2, 400), hashes)
+    assert set(index.terms.tolist()) == set(np.concatenate(hashes).tolist())
+    index = pickle.loads(pickle.dumps(index))
     weights = np.zeros((len(index.terms), 400))
     for t in range(len(index.terms)):
         own = slice(index.pointers[t, 0], index.pointers[t, -1])
