@@ -23,51 +23,55 @@ from pyspark.sql import functions as F
 
 from orderstar.llm.components import connected_components
 from orderstar.llm.storage import stored
-from orderstar.llm.words import IS_SPACE, Piece, pieces
+from orderstar.llm.words import Piece, pieces
 
 #: Variants that one bucket holds on average; a task sorts one bucket at a time.
 BUCKET_VARIANTS = 4_000_000
 #: Fingerprints whose variants are made at once.
 CHUNK = 2048
+#: Shingles that are hashed at once.
+SLICE = 16_384
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 
 
+def _joined(piece: Piece, first: int, last: int) -> tuple[bytes, np.ndarray, np.ndarray]:
+    """Words `first` to `last` in lower case with one space after each, and where each starts and ends."""
+    starts, ends = piece.starts[first:last], piece.ends[first:last]
+    length = ends - starts + 1
+    at = np.cumsum(length) - length
+    source = np.repeat(starts - at, length) + np.arange(length.sum())
+    text = _LOWER[piece.data[np.minimum(source, len(piece.data) - 1)]]
+    text[at + length - 1] = 0x20
+    return text.tobytes(), at, at + length - 1
+
+
 def piece_fingerprints(piece: Piece, shingle_words: int, seed: int = 42) -> np.ndarray:
     """The 64-bit SimHash of each text: bits set in over half of the XXH64 values of its word shingles.
 
     Words are lower-cased (A to Z) and joined by single spaces; shingles count as often as they occur. A text with
-    fewer words is one shingle, and a text without words has fingerprint zero.
+    fewer words is one shingle, and a text without words has fingerprint zero. Shingles are taken some thousand at a
+    time, so a long text needs little more memory than a short one.
     """
-    result = np.zeros(piece.rows, dtype=np.uint64)
-    if not len(piece.starts):
-        return result
-    kept = ~IS_SPACE[piece.data]
-    text = _LOWER[piece.data]
-    gap = piece.ends[piece.ends < len(kept)]
-    gap = gap[~kept[gap]]
-    text[gap], kept[gap] = 0x20, True
-    place = np.cumsum(kept) - 1
-    joined = text[kept].tobytes()
-    starts, ends = place[piece.starts], place[piece.ends - 1] + 1
-
     words = piece.word_bounds()
     count = np.diff(words)
     shingles = np.where(count > 0, np.maximum(count - shingle_words + 1, 1), 0)
-    filled = np.flatnonzero(shingles)
-    first = np.cumsum(shingles) - shingles
-    row = np.repeat(np.arange(piece.rows), shingles)
-    left = words[row] + np.arange(len(row)) - first[row]
-    right = np.minimum(left + shingle_words, words[row + 1]) - 1
+    bounds = np.append(0, np.cumsum(shingles))
+    ones = np.zeros((piece.rows, 64), dtype=np.int64)
     digest = xxhash.xxh64_intdigest
-    hashes = np.fromiter(
-        (digest(joined[a:b], seed) for a, b in zip(starts[left].tolist(), ends[right].tolist())), np.uint64, len(row)
-    )
-    bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1)
-    ones = np.add.reduceat(bits, first[filled], axis=0, dtype=np.int32)
-    result[filled] = np.packbits(2 * ones > shingles[filled, None], axis=1).view(np.uint64).ravel()
-    return result
+    for at in range(0, int(bounds[-1]), SLICE):
+        index = np.arange(at, min(at + SLICE, bounds[-1]))
+        row = np.searchsorted(bounds, index, side="right") - 1
+        left = words[row] + index - bounds[row]
+        right = np.minimum(left + shingle_words, words[row + 1]) - 1
+        text, starts, ends = _joined(piece, left[0], right[-1] + 1)
+        spans = zip(starts[left - left[0]].tolist(), ends[right - left[0]].tolist())
+        hashes = np.fromiter((digest(text[a:b], seed) for a, b in spans), np.uint64, len(index))
+        head = np.flatnonzero(np.append(True, row[1:] != row[:-1]))
+        bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1)
+        ones[row[head]] += np.add.reduceat(bits, head, axis=0, dtype=np.int32)
+    return np.packbits(2 * ones > shingles[:, None], axis=1).view(np.uint64).ravel()
 
 
 def fingerprints(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle_words: int = 3) -> DataFrame:
