@@ -217,7 +217,7 @@ def superseded_files(loaded: DataFrame) -> DataFrame:
     return per_file.select(
         "market", "order_dt", "file_path", "file_modified", "rows", "qualifying_rows",
         (F.col("file_modified") == newest).alias("is_latest"),
-        F.coalesce(F.col("file_modified") == newest_used, F.lit(False)).alias("is_used"),
+        ((F.col("qualifying_rows") > 0) & (F.col("file_modified") == newest_used)).alias("is_used"),
     )
 
 
@@ -227,7 +227,7 @@ SUPERSEDED_FILES_SQL = _with_loaded(
   FROM loaded WHERE order_dt IS NOT NULL GROUP BY ALL)
 SELECT market, order_dt, file_path, file_modified, rows, qualifying_rows,
   file_modified = max(file_modified) OVER (PARTITION BY market, order_dt) AS is_latest,
-  coalesce(file_modified = max(CASE WHEN qualifying_rows > 0 THEN file_modified END) OVER (PARTITION BY market, order_dt), false) AS is_used
+  qualifying_rows > 0 AND file_modified = max(CASE WHEN qualifying_rows > 0 THEN file_modified END) OVER (PARTITION BY market, order_dt) AS is_used
 FROM f""".lstrip()
 )
 
