@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderstar.llm import compression_quality, decontamination, language_model, license_scan, line_frequency, packing, repeated_text, simhash, toxicity_neighbours, warc
+from orderstar.llm import compression_quality, decontamination, hard_negatives, language_model, license_scan, line_frequency, packing, repeated_text, simhash, toxicity_neighbours, warc
 from orderstar.sources.tables import read_table
 
 #: A text with fewer words, or with more than half of them in repeated three-word sequences, fails without more ado.
@@ -106,3 +106,14 @@ def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
     pages = read_table(spark, tables, "pages").withColumn("captured_at", F.timestamp_seconds(F.lit(1_704_067_200) + F.col("page_id")))
     index = warc.archived(pages).withColumnRenamed("id", "page_id")
     return index.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at", "file", "position")
+
+
+def mined_negatives(spark: SparkSession, tables: str) -> DataFrame:
+    """Hard negatives for one in a hundred embeddings, scored against all.
+
+    Labels of every seventh id are shifted by one, so that classes are not clean clusters.
+    """
+    embeddings = read_table(spark, tables, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = embeddings.select(F.col("vec_id").alias("id"), label.alias("label"), hard_negatives.whole_numbers(F.col("embedding"), 256).alias("vector"))
+    return hard_negatives.hard_negatives(rows, F.col("id") % 100 == 0)
