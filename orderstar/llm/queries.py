@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderstar.llm import compression_quality, decontamination, hard_negatives, language_model, license_scan, line_frequency, packing, repeated_text, simhash, toxicity_neighbours, warc
+from orderstar.llm import compression_quality, decontamination, hard_negatives, language_model, license_scan, line_frequency, packing, repeated_sequences, repeated_text, simhash, toxicity_neighbours, warc
 from orderstar.sources.tables import read_table
 
 #: A text with fewer words, or with more than half of them in repeated three-word sequences, fails without more ado.
@@ -117,3 +117,10 @@ def mined_negatives(spark: SparkSession, tables: str) -> DataFrame:
     label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
     rows = embeddings.select(F.col("vec_id").alias("id"), label.alias("label"), hard_negatives.whole_numbers(F.col("embedding"), 256).alias("vector"))
     return hard_negatives.hard_negatives(rows, F.col("id") % 100 == 0)
+
+
+def repeated_word_sequences(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of every document without sequences of 20 words that the corpus has earlier."""
+    left = repeated_sequences.without_repeats(read_table(spark, tables, "documents"), length=20)
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["last"] - s["first"])
+    return left.select(F.col("id").alias("doc_id"), "n_words", n_removed.alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256"))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from orderstar.llm.components import connected_components
 from orderstar.llm.storage import stored
-from orderstar.llm.words import Piece, pieces
+from orderstar.llm.words import LOWER, Piece, pieces
 
 #: Variants that one bucket holds on average; a task sorts one bucket at a time.
 BUCKET_VARIANTS = 4_000_000
@@ -32,20 +32,6 @@ CHUNK = 2048
 #: Shingles that are hashed at once.
 SLICE = 16_384
 
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[ord("A") : ord("Z") + 1] += 32
-
-
-def _joined(piece: Piece, first: int, last: int) -> tuple[bytes, np.ndarray, np.ndarray]:
-    """Words `first` to `last` in lower case with one space after each, and where each starts and ends."""
-    starts, ends = piece.starts[first:last], piece.ends[first:last]
-    length = ends - starts + 1
-    at = np.cumsum(length) - length
-    source = np.repeat(starts - at, length) + np.arange(length.sum())
-    text = _LOWER[piece.data[np.minimum(source, len(piece.data) - 1)]]
-    text[at + length - 1] = 0x20
-    return text.tobytes(), at, at + length - 1
-
 
 def piece_fingerprints(piece: Piece, shingle_words: int, seed: int = 42) -> np.ndarray:
     """The 64-bit SimHash of each text: bits set in over half of the XXH64 values of its word shingles.
@@ -65,7 +51,8 @@ def piece_fingerprints(piece: Piece, shingle_words: int, seed: int = 42) -> np.n
         row = np.searchsorted(bounds, index, side="right") - 1
         left = words[row] + index - bounds[row]
         right = np.minimum(left + shingle_words, words[row + 1]) - 1
-        text, starts, ends = _joined(piece, left[0], right[-1] + 1)
+        text, starts, ends = piece.joined(np.arange(left[0], right[-1] + 1))
+        text = LOWER[text].tobytes()
         spans = zip(starts[left - left[0]].tolist(), ends[right - left[0]].tolist())
         hashes = np.fromiter((digest(text[a:b], seed) for a, b in spans), np.uint64, len(index))
         head = np.flatnonzero(np.append(True, row[1:] != row[:-1]))

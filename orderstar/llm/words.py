@@ -21,6 +21,8 @@ _RANDOM = np.random.default_rng(20240229)
 BYTE_CODES = _RANDOM.integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 LOWER_CODES = BYTE_CODES.copy()
 LOWER_CODES[ord("A") : ord("Z") + 1] = BYTE_CODES[ord("a") : ord("z") + 1]
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[ord("A") : ord("Z") + 1] += 32
 IS_SPACE = np.zeros(256, dtype=bool)
 IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
@@ -86,6 +88,15 @@ class Piece:
     def hashes(self, lower: bool = True) -> np.ndarray:
         return span_hashes((LOWER_CODES if lower else BYTE_CODES)[self.data], self.starts, self.ends)
 
+    def joined(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The bytes of some words with one space after each, and where each word starts and ends in them."""
+        length = self.ends[words] - self.starts[words] + 1
+        ends = np.cumsum(length)
+        source = np.repeat(self.starts[words] - ends + length, length) + np.arange(length.sum())
+        text = self.data[np.minimum(source, len(self.data) - 1)]
+        text[ends - 1] = 0x20
+        return text, ends - length, ends - 1
+
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of a string column and the n + 1 bounds of its texts; a null is an empty text."""
