@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderstar.llm import compression_quality, decontamination, hard_negatives, language_model, license_scan, line_frequency, packing, repeated_sequences, repeated_text, simhash, toxicity_neighbours, warc
+from orderstar.llm import compression_quality, decontamination, hard_negatives, language_model, license_scan, line_frequency, packing, phrases, repeated_sequences, repeated_text, simhash, toxicity_neighbours, warc
 from orderstar.sources.tables import read_table
 
 #: A text with fewer words, or with more than half of them in repeated three-word sequences, fails without more ado.
@@ -124,3 +124,8 @@ def repeated_word_sequences(spark: SparkSession, tables: str) -> DataFrame:
     left = repeated_sequences.without_repeats(read_table(spark, tables, "documents"), length=20)
     n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["last"] - s["first"])
     return left.select(F.col("id").alias("doc_id"), "n_words", n_removed.alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, tables: str) -> DataFrame:
+    """The 2,000 two- and three-word phrases of each language whose words belong together most."""
+    return phrases.collocations(read_table(spark, tables, "documents"))
