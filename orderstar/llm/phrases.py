@@ -21,8 +21,8 @@ from orderstar.llm.hash_filter import HashFilter
 from orderstar.llm.storage import stored
 from orderstar.llm.words import IS_SPACE, LOWER, Piece, mix, pieces
 
-#: Phrases of one trie; more of them take another pass over the texts. A trie of this size has some 60 MB.
-TRIE_PHRASES = 1_000_000
+#: Phrases of one trie; more of them take another pass over the texts. A trie of this size has some 30 MB.
+TRIE_PHRASES = 500_000
 
 _BREAKS = np.zeros(256, dtype=bool)
 _BREAKS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True

@@ -41,7 +41,7 @@ COPY = prose(120)
 TEXTS = [
     None, "", " \n\t ", "One", "two Words", COPY, COPY, COPY + " end", f"{prose(30)} {SHARED} {prose(20)}", f"{SHARED}\n{prose(40)}",
     "a " * 700, prose(5000), "ünï\x0bcödé ÄB ab", *(prose(80) for _ in range(10)),
-]
+]
 
 
 @pytest.fixture(scope="module")
