@@ -26,9 +26,9 @@ from orderstar.llm.storage import stored
 from orderstar.llm.words import LOWER, Piece, pieces
 
 #: Variants that one bucket holds on average; a task sorts one bucket at a time.
-BUCKET_VARIANTS = 4_000_000
+BUCKET_VARIANTS = 1_000_000
 #: Fingerprints whose variants are made at once.
-CHUNK = 2048
+CHUNK = 1024
 #: Shingles that are hashed at once.
 SLICE = 16_384
 
