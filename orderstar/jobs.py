@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from orderstar.markets import MARKETS
 from orderstar.plans import audit, reports
+from orderstar.plans.customers import persons
 from orderstar.plans.curate import curate, curate_into, latest_run_audit, stored_curated, union_markets
 from orderstar.plans.inputs import curated_sales, fx_rates, loaded_feed, staged_feed
 from orderstar.operators.topk import limit_rows
@@ -366,6 +367,13 @@ def customer_dim_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _dimension_build(spark, tables_dir, CUSTOMER_DIM)
 
 
+def resolve_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the customer dimension, then find which of its members are one person."""
+    wh = _curated_warehouse(spark, tables_dir, "resolve_customers")
+    dimensions.build_dimension(wh, CUSTOMER_DIM, wh.read_curated())
+    return persons(dimensions.stored(wh, CUSTOMER_DIM), wh.read_curated())
+
+
 def payment_dim_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _dimension_build(spark, tables_dir, PAYMENT_DIM)
 

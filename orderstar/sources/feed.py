@@ -32,6 +32,10 @@ from orderstar.schemas import BUSINESS_FIELDS, MONEY_FIELDS, SOURCE_COLUMNS
 
 REJECTS = "_rejects"
 OK = "_loads"
+# Staged records may carry these two: the raw text of a record that could not be split into fields, and why a
+# whole file could not be read (one row stands for the file). Neither kind loads.
+MALFORMED = "_malformed"
+REFUSED = "_refused"
 
 
 def distinct_records(staged: DataFrame) -> DataFrame:
@@ -72,7 +76,8 @@ def parse_records(records: DataFrame, markets: Iterable[Market] | None = None) -
     blank_markets = [m.code for m in markets if m.blank_is_null]
     in_blank_market = F.col("market").isin(blank_markets) if blank_markets else F.lit(False)
     fields = [f for f in BUSINESS_FIELDS if f in records.columns]
-    lineage = ["market", "file_path", "file_row", "file_modified"]
+    unread = [c for c in (MALFORMED, REFUSED) if c in records.columns]
+    lineage = ["market", "file_path", "file_row", "file_modified", *unread]
     # Text as the load sees it: NULL markers of the market's export format removed.
     text = records.select(
         *lineage,
@@ -91,6 +96,8 @@ def parse_records(records: DataFrame, markets: Iterable[Market] | None = None) -
     for f in PARSED_FIELDS:
         good = ~(F.col(f"_given_{f}") & F.col(f).isNull())
         ok = good if ok is None else ok & good
+    for c in unread:
+        ok = ok & F.col(c).isNull()
     out = [F.col(c) for c in lineage]
     for f in fields:
         out.append(F.col(f).alias("contact_no" if f == "phone" else f))
@@ -126,15 +133,29 @@ def loaded_rows(parsed: DataFrame) -> DataFrame:
     return parsed.filter(F.col(OK)).select(*cols)
 
 
+def _text_or_null(parsed: DataFrame, column: str) -> Column:
+    return F.col(column) if column in parsed.columns else F.lit(None).cast("string")
+
+
+def _readable(parsed: DataFrame) -> Column:
+    return _text_or_null(parsed, MALFORMED).isNull() & _text_or_null(parsed, REFUSED).isNull()
+
+
 def _rejected(parsed: DataFrame) -> DataFrame:
-    return parsed.filter(~F.col(OK)).withColumn(REJECTS, _failures())
+    return parsed.filter(~F.col(OK) & _readable(parsed)).withColumn(REJECTS, _failures())
 
 
 def reject_rows(parsed: DataFrame) -> DataFrame:
-    """One row per record and failing field: file, row, market, column name and raw text."""
-    return _rejected(parsed).select(
-        "file_path", "file_row", "market", F.inline(REJECTS)
-    ).select("file_path", "file_row", "market", "column_name", "raw_value")
+    """One row per record and failing field: file, row, market, column name and raw text.
+
+    A malformed record has one row without a column name, with the text of the whole record.
+    """
+    columns = ["file_path", "file_row", "market", "column_name", "raw_value"]
+    rejects = _rejected(parsed).select("file_path", "file_row", "market", F.inline(REJECTS)).select(*columns)
+    if MALFORMED not in parsed.columns:
+        return rejects
+    malformed = parsed.filter(F.col(MALFORMED).isNotNull())
+    return rejects.union(malformed.select("file_path", "file_row", "market", F.lit(None).cast("string"), MALFORMED))
 
 
 def rejects_by_first_column(parsed: DataFrame) -> DataFrame:
@@ -152,33 +173,35 @@ def rejects_by_first_column(parsed: DataFrame) -> DataFrame:
 
 
 def first_errors(parsed: DataFrame) -> DataFrame:
-    """Per file: the first rejected record's line and a message naming its first bad field."""
-    bad = _rejected(parsed).select(
-        "file_path", "file_row", F.col(REJECTS)[0].alias("err")
-    )
-    first = bad.groupBy("file_path").agg(F.min(F.struct("file_row", "err")).alias("f"))
-    return first.select(
-        "file_path",
-        F.col("f.file_row").alias("error_line"),
-        F.format_string(
-            "%s: cannot parse '%s'", F.col("f.err.column_name"), F.col("f.err.raw_value")
-        ).alias("first_error"),
+    """Per file: the first record that does not load and why; a file that could not be read has no line."""
+    failure = _failures()[0]
+    error = F.coalesce(
+        _text_or_null(parsed, REFUSED),
+        F.when(_text_or_null(parsed, MALFORMED).isNotNull(), F.lit("malformed record")),
+        F.format_string("%s: cannot parse '%s'", failure["column_name"], failure["raw_value"]),
     )
+    bad = parsed.filter(~F.col(OK)).select("file_path", "file_row", error.alias("error"))
+    first = bad.groupBy("file_path").agg(F.min(F.struct("file_row", "error")).alias("f"))
+    return first.select("file_path", F.col("f.file_row").alias("error_line"), F.col("f.error").alias("first_error"))
 
 
 def file_reconcile(staged: DataFrame, parsed: DataFrame) -> DataFrame:
     """Per file: staged records, loaded and rejected records, and verbatim repeats.
 
-    ``staged_rows = loaded_rows + rejected_rows`` holds by construction; the
+    ``staged_rows = loaded_rows + rejected_rows`` holds by construction, plus ``malformed_rows``
+    where the records tell which are malformed; a file that could not be read counts no rows. The
     counts come from partial aggregates, so no file's rows meet in one task.
     """
     raw = staged.groupBy("file_path").agg(F.count(F.lit(1)).alias("_raw_rows"))
+    read = _text_or_null(parsed, REFUSED).isNull()
     per_file = parsed.groupBy("file_path").agg(
         F.first("market").alias("market"),
         F.max("file_modified").alias("file_modified"),
-        F.count(F.lit(1)).alias("staged_rows"),
+        F.count(F.lit(1)).alias("_records"),
+        F.count(F.when(read, True)).alias("staged_rows"),
         F.count(F.when(F.col(OK), True)).alias("loaded_rows"),
-        F.count(F.when(~F.col(OK), True)).alias("rejected_rows"),
+        F.count(F.when(~F.col(OK) & _readable(parsed), True)).alias("rejected_rows"),
+        F.count(_text_or_null(parsed, MALFORMED)).alias("malformed_rows"),
     )
     return per_file.join(raw, "file_path").select(
         "file_path",
@@ -187,7 +210,8 @@ def file_reconcile(staged: DataFrame, parsed: DataFrame) -> DataFrame:
         F.col("staged_rows").cast(T.LongType()),
         F.col("loaded_rows").cast(T.LongType()),
         F.col("rejected_rows").cast(T.LongType()),
-        (F.col("_raw_rows") - F.col("staged_rows")).cast(T.LongType()).alias("repeated_rows"),
+        (F.col("_raw_rows") - F.col("_records")).cast(T.LongType()).alias("repeated_rows"),
+        *([F.col("malformed_rows")] if MALFORMED in parsed.columns else []),
     )
 
 

@@ -34,9 +34,10 @@ from orderstar.schemas import SOURCE_COLUMNS
 from orderstar.sources.feed import file_reconcile, first_errors, loaded_rows, parse_feed, reject_rows
 from orderstar.sources.rates import RateFileError, load_rates
 
-log = logging.getLogger(__name__)
 from orderstar.sources.warehouse import HISTORY_SCHEMA, LOADED_STATUSES, Warehouse
 
+log = logging.getLogger(__name__)
+
 
 @dataclass
 class LoadResult:
@@ -55,6 +56,16 @@ def loaded_files(wh: Warehouse, earlier_log: DataFrame | None = None) -> DataFra
     return done.distinct()
 
 
+def not_yet_loaded(wh: Warehouse, files: DataFrame, earlier_log: DataFrame | None = None) -> DataFrame:
+    """Rows of ``files`` (with ``file_path`` and ``file_modified``) whose file is still to be loaded.
+
+    A file of which nothing loaded is tried again once its modification time has changed.
+    """
+    failed = wh.read_history().filter(F.col("status") == "LOAD_FAILED").select("file_path", F.col("file_modified").alias("_tried")).distinct()
+    unchanged = (files["file_path"] == failed["file_path"]) & files["file_modified"].eqNullSafe(failed["_tried"])
+    return files.join(loaded_files(wh, earlier_log), "file_path", "left_anti").join(failed, unchanged, "left_anti")
+
+
 def load_feed(
     wh: Warehouse,
     staged: DataFrame,
@@ -64,7 +75,7 @@ def load_feed(
     """Load the not-yet-loaded files among ``staged`` as one new load."""
     history = wh.read_history()
     load_id = max_key(history, "load_id") + 1
-    new = staged.join(loaded_files(wh, earlier_log), "file_path", "left_anti")
+    new = not_yet_loaded(wh, staged, earlier_log)
     parsed = parse_feed(new, markets).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         records = parsed.count()
@@ -86,8 +97,9 @@ def load_feed(
         # This load's largest key, read from its own partition only, is kept with its history.
         load_max = max_key(wh.read_source().filter(F.col("load_id") == load_id), "sales_order_key")
         counts = file_reconcile(new, parsed).join(first_errors(parsed), "file_path", "left")
+        malformed = F.col("malformed_rows") if "malformed_rows" in counts.columns else F.lit(0).cast("long")
         status = (
-            F.when(F.col("rejected_rows") == 0, F.lit("LOADED"))
+            F.when((F.col("loaded_rows") > 0) & (F.col("rejected_rows") + malformed == 0), F.lit("LOADED"))
             .when(F.col("loaded_rows") > 0, F.lit("PARTIALLY_LOADED"))
             .otherwise(F.lit("LOAD_FAILED"))
         )
@@ -105,6 +117,7 @@ def load_feed(
             "rejected_rows",
             "repeated_rows",
             F.lit(max(load_max, base)).cast("bigint").alias("max_key"),
+            malformed.alias("malformed_rows"),
         )
         wh.replace(hist.select(*[c for c in HISTORY_SCHEMA.names if c != "load_id"]), f"{wh.history}/load_id={load_id}")
         return LoadResult(load_id, 1, True)

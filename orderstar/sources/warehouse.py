@@ -40,6 +40,7 @@ HISTORY_SCHEMA = T.StructType(
         T.StructField("rejected_rows", T.LongType()),
         T.StructField("repeated_rows", T.LongType()),
         T.StructField("max_key", T.LongType()),
+        T.StructField("malformed_rows", T.LongType()),
     ]
 )
 
