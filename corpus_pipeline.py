@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from orderstar.llm import decontamination, line_frequency, packing, repeated_text, simhash
 from orderstar.llm.queries import LEAST_WORDS
-from orderstar.llm.storage import stored
-from orderstar.sources.tables import read_table
+from orderstar.sources.tables import read_table, stored
 
 
 ROW_KEY = "_row_key"

@@ -20,8 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderstar.llm.storage import array_folder, map_array, save_array, stored
+from orderstar.llm.storage import array_folder, map_array, save_array
 from orderstar.llm.words import Piece, mix, pieces
+from orderstar.sources.tables import stored
 
 #: Bytes of text for each bucket of pairs.
 BUCKET_TEXT = 8_000_000

@@ -3,10 +3,8 @@
 Normalised lines (lower case, single spaces) are hashed, and the different documents of a host that hold a line are
 counted. Lines at or above the limit are removed, and a document of which too little is left is rejected.
 
-A document that was copied is not boilerplate, so copies count as one document. Texts are told apart by the hash of
-all their words. Near copies are found by bands of many least hashes of their three-word sequences, which must all agree:
-texts with 97% of their sequences in common nearly always share a band, and those with 83%, such as short articles in
-the same long frame, hardly ever do.
+A document that was copied is not boilerplate, so rows whose texts have the same words count as one document. Documents
+that differ in any word are different ones, however much they share.
 """
 
 from __future__ import annotations
@@ -18,24 +16,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderstar.llm.storage import stored
 from orderstar.llm.words import BYTE_CODES, IS_SPACE, Piece, in_slices, mix, pieces, sequence_hashes, span_hashes
+from orderstar.sources.tables import stored
 
 #: A line is boilerplate in a host where at least so many different documents hold it, however large the host is.
 MIN_DOCUMENTS = 20
 #: A document is rejected if less than this share of its words is left.
 MIN_WORDS_LEFT = 0.3
 
-#: Near copies agree in all least hashes of at least one band.
-BANDS, BAND_HASHES = 6, 32
-
 SYMBOLS = "#*$%&|<>"
 
 _IS_SYMBOL = np.zeros(256, dtype=bool)
 _IS_SYMBOL[[ord(c) for c in SYMBOLS]] = True
 _STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-_PROFILE = ", ".join(f"{c} long" for c in _STATISTICS) + ", content long, bands array<long>, lines array<long>, line_words array<long>"
-_FACTORS = np.random.default_rng(6).integers(1, 1 << 63, (BANDS, BAND_HASHES), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_PROFILE = ", ".join(f"{c} long" for c in _STATISTICS) + ", content long, lines array<long>, line_words array<long>"
 
 
 def _lines(piece: Piece) -> tuple[np.ndarray, np.ndarray]:
@@ -67,15 +61,6 @@ def _distinct(row: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return order[np.append(True, (r[1:] != r[:-1]) | (h[1:] != h[:-1]))[: len(order)]]
 
 
-def _bands(sequences: np.ndarray, heads: np.ndarray) -> np.ndarray:
-    """One hash per text and band, of the least products of the text's sequence hashes with each factor of the band."""
-    found = np.zeros((len(heads), BANDS), dtype=np.uint64)
-    for band, factors in enumerate(_FACTORS):
-        for factor in factors:
-            found[:, band] = mix(found[:, band] + np.minimum.reduceat(sequences * factor, heads))
-    return found
-
-
 def profile(piece: Piece) -> dict[str, np.ndarray | pa.Array]:
     """Statistics, hashes and lines of each text of a piece."""
     rows, data = piece.rows, piece.data
@@ -106,10 +91,6 @@ def profile(piece: Piece) -> dict[str, np.ndarray | pa.Array]:
     offsets = pa.array(np.searchsorted(line_row, np.arange(rows + 1)).astype(np.int32))
 
     content = span_hashes(piece.hashes(), words[:-1], words[1:])
-    bands = np.repeat(content[:, None], BANDS, axis=1)  # of texts without a window
-    if len(inside):
-        heads = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
-        bands[owner[heads]] = _bands(sequence_hashes(piece.hashes(), 3)[inside], heads)
     return {
         "n_words": np.diff(words),
         "word_chars": _per_text(piece, in_word),
@@ -117,7 +98,6 @@ def profile(piece: Piece) -> dict[str, np.ndarray | pa.Array]:
         "n_dup_lines": np.bincount(row, minlength=rows) - np.bincount(row[exact], minlength=rows),
         "n_repeat_words": np.bincount(row_of_word[repeated[: len(row_of_word)]], minlength=rows),
         "content": content.view(np.int64),
-        "bands": pa.ListArray.from_arrays(pa.array(np.arange(rows + 1, dtype=np.int32) * BANDS), pa.array(bands.view(np.int64).ravel())),
         "lines": pa.ListArray.from_arrays(offsets, pa.array(line_hash.view(np.int64))),
         "line_words": pa.ListArray.from_arrays(offsets, pa.array(line_words.astype(np.int64))),
     }
@@ -131,14 +111,6 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([own["id"], own["host"], *map(pa.array, found.values())], ["id", "host", *found])
 
 
-def _near_copies(texts: DataFrame) -> DataFrame:
-    """`host`, `content` and `document` of texts with near copies in their host; `document` is the largest band they share."""
-    bands = texts.select("host", "content", F.explode("bands").alias("band")).distinct()
-    shared = bands.groupBy("host", "band").agg(F.count("*").alias("texts")).where("texts > 1")
-    largest = bands.join(shared, ["host", "band"]).groupBy("host", "content").agg(F.max(F.struct("texts", "band")).alias("largest"))
-    return largest.select("host", "content", F.col("largest.band").alias("document"))
-
-
 def line_verdicts(
     docs: DataFrame,
     id_column: str = "doc_id",
@@ -153,31 +125,21 @@ def line_verdicts(
     earlier one) and `n_repeat_words` (words in three-word sequences that the text has twice or more).
 
     A null text has no words. A document without words is depleted. Documents with a null host form a host of their
-    own. Ids should be unique; rows that repeat an id share the lines to remove. Other columns play no part.
+    own. Each row is judged by itself, also where ids are null or repeated. Other columns play no part.
     """
     docs = docs.select(
         F.col(id_column).alias("id"), F.col(host_column).cast("string").alias("host"), F.col(text_column).cast("string").alias("text")
     )
     id_type = docs.schema["id"].dataType.simpleString()
-    profiles = stored(docs.mapInArrow(_profiles, f"id {id_type}, host string, {_PROFILE}"), "line-profiles")
-    texts = profiles.withColumn("host", F.coalesce("host", F.lit("")))
-    lines = texts.select("id", "host", "content", F.explode(F.arrays_zip("lines", "line_words")).alias("line")).select(
-        "id", "host", "content", F.col("line.lines").alias("line"), F.col("line.line_words").alias("words")
-    )
-    held = lines.select("host", "line", "content").distinct().join(_near_copies(texts), ["host", "content"], "left")
-    frequent = (
-        held.groupBy("host", "line")
-        .agg(F.countDistinct(F.coalesce("document", "content")).alias("holders"))
-        .where(F.col("holders") >= min_documents)
-        .select("host", "line")
-    )
-    removed = (
-        lines.join(stored(frequent, "frequent-lines"), ["host", "line"])
-        .groupBy("id")
-        .agg(F.collect_set("line").alias("boilerplate"), F.sum("words").alias("removed"))
-    )
+    profiles = docs.mapInArrow(_profiles, f"id {id_type}, host string, {_PROFILE}")
+    profiles = stored(profiles.withColumn("row", F.monotonically_increasing_id()), "line-profiles")
+    lines = profiles.select("row", F.coalesce("host", F.lit("")).alias("host"), "content", F.explode(F.arrays_zip("lines", "line_words")).alias("line"))
+    lines = lines.select("row", "host", "content", F.col("line.lines").alias("line"), F.col("line.line_words").alias("words"))
+    holders = lines.select("host", "line", "content").distinct().groupBy("host", "line").agg(F.count("*").alias("holders"))
+    frequent = stored(holders.where(F.col("holders") >= min_documents).select("host", "line"), "frequent-lines")
+    removed = lines.join(frequent, ["host", "line"]).groupBy("row").agg(F.collect_set("line").alias("boilerplate"), F.sum("words").alias("removed"))
     left = F.col("n_words") - F.coalesce("removed", F.lit(0))
-    return profiles.join(removed, "id", "left").select(
+    return profiles.join(removed, "row", "left").select(
         "id",
         *_STATISTICS,
         "boilerplate",
@@ -198,7 +160,10 @@ def _without_lines(text: str, boilerplate: set[int]) -> str:
 
 
 def remove_boilerplate(docs: DataFrame, verdicts: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The documents that `verdicts` (columns `id`, `boilerplate`) has, without the lines to remove; columns as before."""
+    """The documents that `verdicts` (columns `id`, `boilerplate`) has, without the lines to remove; columns as before.
+
+    Ids must be unique here; a null id is one of them. A null text stays null.
+    """
     columns = docs.columns
     marks = verdicts.select(F.col("id").alias("__id"), F.col("boilerplate").alias("__boilerplate"))
     joined = docs.join(marks, docs[id_column].eqNullSafe(marks["__id"])).drop("__id")

@@ -1,4 +1,4 @@
-"""Intermediate tables and arrays in the folder that the whole cluster shares."""
+"""Arrays in the folder that the whole cluster shares."""
 
 from __future__ import annotations
 
@@ -9,21 +9,11 @@ import uuid
 
 import numpy as np
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from orderstar.session import fresh_folder
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write the rows to a new shared folder and read them back.
-
-    Later steps then neither compute them again nor depend on the disk of an executor that may be lost.
-    """
-    path = fresh_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def array_folder(spark: SparkSession, name: str) -> str:
     """A new shared folder for arrays that tasks save."""
     path = fresh_folder(spark, name)

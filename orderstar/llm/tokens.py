@@ -8,6 +8,7 @@ from functools import lru_cache
 
 import numpy as np
 import tiktoken
+from tokenizers import Tokenizer
 
 #: How text is split before merging in this family of vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -25,7 +26,8 @@ def load_encoder(path: str) -> Callable[[str], np.ndarray]:
     """A function from text to ids, as the tokenizers library gives them without special tokens.
 
     The file's vocabulary lists merged tokens in the order of their merges, so ids serve as merge ranks; that lets
-    the faster tiktoken library do the work. Special tokens written in a text are ordinary text.
+    the faster tiktoken library do the work. Special tokens written in a text are ordinary text. Texts with a run of
+    white space that is too long for tiktoken go to the tokenizers library.
     """
     with open(path, encoding="utf-8") as file:
         content = json.load(file)
@@ -35,6 +37,11 @@ def load_encoder(path: str) -> Callable[[str], np.ndarray]:
     encoding = tiktoken.Encoding("vocabulary", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
     def encode(text: str) -> np.ndarray:
-        return encoding.encode_to_numpy(text, disallowed_special=())
+        try:
+            return encoding.encode_to_numpy(text, disallowed_special=())
+        except ValueError:
+            tokenizer = Tokenizer.from_file(path)
+            tokenizer.encode_special_tokens = True
+            return np.array(tokenizer.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
 
     return encode

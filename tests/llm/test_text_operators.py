@@ -122,6 +122,41 @@ def test_pages_that_are_mostly_boilerplate_are_told_from_copies(spark):
     assert {(r.id, r.words_left) for r in verdicts.where("depleted").collect()} == {(i, 60) for i in range(60)}
 
 
+@pytest.mark.parametrize("own", [5, 10, 20, 40])
+def test_pages_in_a_shared_frame_are_depleted_however_little_is_their_own(spark, own):
+    frame = "\n".join(prose(30) for _ in range(10))
+    pages = spark.createDataFrame([(i % 50 or None, f"{frame}\n{prose(own)} {i}", "h") for i in range(60)], "doc_id long, text string, source string")
+    verdicts = line_frequency.line_verdicts(pages).collect()  # some ids are null or repeated
+    assert len(verdicts) == 60 and all(r.depleted and r.words_left == own + 1 for r in verdicts)
+
+
+def test_symbols_are_counted(spark):
+    text = "a#b * $5 % & | < > ü\n##"
+    page = spark.createDataFrame([(1, text, "h")], "doc_id long, text string, source string")
+    assert line_frequency.line_verdicts(page).first().n_symbols == 10
+
+
+def test_long_white_space_is_encoded():
+    from tokenizers import Tokenizer
+
+    from orderstar.llm.tokens import load_encoder
+
+    text = "one" + " " * 1_200_000 + "two"
+    tokenizer = Tokenizer.from_file(packing.tokenizer_path())
+    assert load_encoder(packing.tokenizer_path())(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_a_long_text_is_fingerprinted_in_little_memory():
+    import tracemalloc
+
+    data = pa.array([" ".join(f"w{i * 7919 % 999983}" for i in range(2_500_000))])
+    piece = next(words.pieces(data))
+    tracemalloc.start()
+    assert simhash.piece_fingerprints(piece, 3)[0]
+    assert tracemalloc.get_traced_memory()[1] < 200 << 20
+    tracemalloc.stop()
+
+
 def test_boilerplate_does_not_depend_on_the_size_of_the_host(spark):
     pages = [(i, f"home | news\n{prose(30)}", "h") for i in range(25)] + [(100 + i, COPY, "h") for i in range(3000)]
     verdicts = line_frequency.line_verdicts(spark.createDataFrame(pages, "doc_id long, text string, source string"))
