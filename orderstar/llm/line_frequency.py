@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderstar.llm.words import BYTE_CODES, IS_SPACE, Piece, in_slices, mix, pieces, sequence_hashes, span_hashes
+from orderstar.llm.words import BYTE_CODES, IS_SPACE, Piece, in_slices, lean_pieces, mix, pieces, sequence_hashes, span_hashes
 from orderstar.sources.tables import stored
 
 #: A line is boilerplate in a host where at least so many different documents hold it, however large the host is.
@@ -105,7 +105,7 @@ def profile(piece: Piece) -> dict[str, np.ndarray | pa.Array]:
 
 def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for piece in pieces(batch["text"]):
+        for piece in lean_pieces(batch["text"]):
             found = profile(piece)
             own = batch.slice(piece.first, piece.rows)
             yield pa.RecordBatch.from_arrays([own["id"], own["host"], *map(pa.array, found.values())], ["id", "host", *found])
@@ -177,5 +177,6 @@ def remove_boilerplate(docs: DataFrame, verdicts: DataFrame, id_column: str = "d
             yield pa.RecordBatch.from_arrays(
                 [pa.array(texts, pa.string()) if c == text_column else batch[c] for c in columns], columns
             )
+        pa.default_memory_pool().release_unused()
 
     return joined.mapInArrow(run, docs.schema)

@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderstar.llm.words import LOWER, Piece, pieces
+from orderstar.llm.words import LOWER, Piece, lean_pieces
 from orderstar.operators.components import connected_components
 from orderstar.sources.tables import stored
 
@@ -66,7 +66,7 @@ def fingerprints(docs: DataFrame, id_column: str = "doc_id", text_column: str =
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [piece_fingerprints(p, shingle_words) for p in pieces(batch["text"])]
+            found = [piece_fingerprints(p, shingle_words) for p in lean_pieces(batch["text"])]
             prints = np.concatenate([np.zeros(0, dtype=np.uint64), *found]).view(np.int64)
             yield pa.RecordBatch.from_arrays([batch["id"], pa.array(prints)], ["id", "fingerprint"])
 

@@ -131,6 +131,15 @@ def pieces(texts: pa.Array, separators: np.ndarray = IS_SPACE, most: int = PIECE
         first = last
 
 
+def lean_pieces(texts: pa.Array) -> Iterator[Piece]:
+    """As `pieces`, in smaller parts, and at the end Arrow's unused memory goes back to the system.
+
+    For jobs that run several such steps one after the other in the same workers.
+    """
+    yield from pieces(texts, most=PIECE_BYTES // 4)
+    pa.default_memory_pool().release_unused()
+
+
 def in_slices(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
     """The same rows in small batches, for work that makes Python objects of texts."""
     for batch in batches:
