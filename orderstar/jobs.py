@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderstar.markets import MARKETS
-from orderstar.plans import audit, reports
+from orderstar.plans import audit, period_summaries, reports
 from orderstar.plans.customers import persons
 from orderstar.plans.curate import curate, curate_into, latest_run_audit, stored_curated, union_markets
 from orderstar.plans.inputs import curated_sales, fx_rates, loaded_feed, staged_feed
@@ -428,6 +428,13 @@ def resume_stopped_refresh(spark: SparkSession, tables_dir: str, cutoff: str = "
     return stored_fact(wh)
 
 
+def sales_for_any_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store a summary of each country's months, then answer quarters, years and the whole time from the summaries."""
+    wh = _curated_warehouse(spark, tables_dir, "sales_for_any_period")
+    period_summaries.store_summaries(wh)
+    return period_summaries.sales_by_period(period_summaries.stored_summaries(wh))
+
+
 def dimension_growth(spark: SparkSession, tables_dir: str, cutoffs: tuple[str, ...] = ("2024-01-01", "2025-01-01")) -> DataFrame:
     """Members added per dimension by a refresh up to each cutoff, one with the rest, and one without new files."""
     wh = _warehouse(spark, "dimension_growth")
