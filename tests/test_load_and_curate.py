@@ -3,6 +3,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from orderstar.plans.audit import superseded_files
 from orderstar.plans.curate import curate, curate_into, stored_curated
 from orderstar.session import fresh_folder
 from orderstar.sources.feed import file_reconcile, loaded_rows, parse_feed, reject_rows
@@ -10,7 +11,7 @@ from orderstar.sources.load import load_feed, load_rates_into
 from orderstar.sources.rates import RateFileError, load_rates
 from orderstar.sources.warehouse import Warehouse
 
-from helpers import T1, golden_feed, golden_rates, record, staged
+from helpers import T1, T2, golden_feed, golden_rates, record, staged
 
 
 def test_golden_feed_loads_rejects_and_reconciles(spark):
@@ -116,3 +117,19 @@ def test_two_loads_equal_one_combined_load_apart_from_keys(spark):
     keys = [r.sales_order_key for r in split.read_source().collect()]
     assert len(keys) == len(set(keys)) == 8
     assert sorted(r.load_id for r in split.read_history().select("load_id").distinct().collect()) == [1, 2]
+
+
+def test_a_same_time_file_without_qualifying_rows_is_not_used(spark):
+    rows = [record("IN", "a", 1, T1), record("IN", "b", 1, T1, payment_status="Pending"), record("IN", "c", 1, T2, payment_status="Pending")]
+    found = superseded_files(loaded_rows(parse_feed(staged(spark, rows)))).collect()
+    assert {r.file_path: (r.is_latest, r.is_used) for r in found} == {"a": (False, True), "b": (False, False), "c": (True, False)}
+
+
+def test_a_wholly_rejected_file_is_recorded_once(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path))
+    feed = staged(spark, [record("IN", "a", 1, T1), record("IN", "b", 1, T1, tax_amount="x")])
+    for _ in range(3):
+        load_feed(wh, feed)
+    assert wh.read_history().count() == 2 and wh.read_rejects().count() == 1
+    load_feed(wh, staged(spark, [record("IN", "b", 1, T2, tax_amount="1")]))  # the file was sent again
+    assert wh.read_source().count() == 2
