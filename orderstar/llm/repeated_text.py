@@ -29,7 +29,7 @@ BUCKET_BYTES = 60_000
 SHARD_BYTES = 15_000
 #: Fragments around one anchor that are merged together; beyond it single windows are counted.
 MERGED_FRAGMENTS = 5_000
-_PIECE_BYTES = 1 << 21
+_PIECE_BYTES = 1 << 19
 
 
 def _fragments(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -73,6 +73,7 @@ def _cut(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + _PIECE_BYTES, side="right")) - 1)
         yield first, data[bounds[first] : bounds[last]], bounds[first : last + 1] - bounds[first]
         first = last
+    pa.default_memory_pool().release_unused()
 
 
 def _find_fragments(texts: DataFrame, length: int) -> DataFrame:

@@ -28,7 +28,7 @@ from orderstar.sources.tables import stored
 #: Variants that one bucket holds on average; a task sorts one bucket at a time.
 BUCKET_VARIANTS = 1_000_000
 #: Fingerprints whose variants are made at once.
-CHUNK = 1024
+CHUNK = 512
 #: Shingles that are hashed at once.
 SLICE = 16_384
 
