@@ -8,8 +8,8 @@ words, in whatever order its parts stand there.
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,82 +31,116 @@ _SEPARATES[[b for b in range(128) if not chr(b).isalnum()]] = True
 Tile = tuple[int, int, int]
 
 
-def tiles(item_at: np.ndarray, doc_at: np.ndarray, seed: int) -> list[Tile]:
-    """Greedy tiling of one item and one document from the positions of their shared seeds of `seed` words.
+def _longest_matches(item: np.ndarray, doc: np.ndarray, by_hash: np.ndarray, seed: int) -> np.ndarray:
+    """Matches that can't be extended, as rows of item positions, document positions and words.
+
+    `item` and `doc` are the hashes of their seeds, `by_hash` sorts `doc`. One seed of the item at a time meets its
+    places in the document, and only places where a match starts or ends are kept: texts that repeat a word without
+    end share as many seeds as the product of their lengths, but few such places.
+    """
+    low, high = (np.searchsorted(doc, item, side, sorter=by_hash) for side in ("left", "right"))
+
+    @cache
+    def edges(low: int, high: int, beside: int, step: int) -> np.ndarray:
+        """Places of a seed in the document where the next seed in direction `step` isn't `beside`."""
+        at = by_hash[low:high]
+        return at[(at + step < 0) | (at + step >= len(doc)) | (doc[(at + step) % len(doc)] != beside)]
+
+    starts, ends = [], []
+    for a in np.flatnonzero(low < high).tolist():
+        span = int(low[a]), int(high[a])
+        first = edges(*span, item[a - 1], -1) if a else by_hash[slice(*span)]
+        last = edges(*span, item[a + 1], 1) if a + 1 < len(item) else by_hash[slice(*span)]
+        starts.append(np.stack([np.full(len(first), a), first]))
+        ends.append(np.stack([np.full(len(last), a), last]))
+    if not starts:
+        return np.zeros((3, 0), dtype=np.int64)
+    start, end = (x[:, np.lexsort((x[0], x[1] - x[0]))] for x in (np.concatenate(starts, axis=1), np.concatenate(ends, axis=1)))
+    return np.vstack([start, end[0] - start[0] + seed])
+
+
+def _without(matches: np.ndarray, text: int, start: int, size: int) -> np.ndarray:
+    """What is left of the matches on either side of `size` words that a tile takes in one of the two texts."""
+    before = np.clip(start - matches[text], 0, matches[2])
+    after = np.clip(start + size - matches[text], 0, matches[2])
+    return np.concatenate([np.vstack([matches[:2], before]), np.vstack([matches[:2] + after, matches[2] - after])], axis=1)
+
+
+def tiles(item: np.ndarray, doc: np.ndarray, by_hash: np.ndarray, seed: int) -> list[Tile]:
+    """Greedy tiling of one item and one document from the hashes of their seeds of `seed` words.
 
     Returns (position in the item, position in the document, words) of each tile, longest first; of equally long
     matches the first in the item, then in the document, is taken.
     """
-    order = np.lexsort((item_at, doc_at - item_at))
-    i, j = item_at[order], doc_at[order]
-    new = np.append(True, (np.diff(i) != 1) | (np.diff(j) != 1))
-    first = np.flatnonzero(new)
-    length = np.diff(np.append(first, len(i))) + seed - 1
-    queue = [(-n, a, b) for n, a, b in zip(length.tolist(), i[first].tolist(), j[first].tolist())]
-    heapq.heapify(queue)
-    item_marks: set[int] = set()
-    doc_marks: set[int] = set()
+    matches = _longest_matches(item, doc, by_hash, seed)
     found = []
-    while queue:
-        n, a, b = heapq.heappop(queue)
-        free = [k for k in range(-n) if a + k not in item_marks and b + k not in doc_marks]
-        if len(free) == -n:
-            found.append((a, b, -n))
-            item_marks.update(range(a, a - n))
-            doc_marks.update(range(b, b - n))
-            continue
-        start = 0
-        for k in range(1, len(free) + 1):
-            if k == len(free) or free[k] != free[k - 1] + 1:
-                if k - start >= seed:
-                    heapq.heappush(queue, (start - k, a + free[start], b + free[start]))
-                start = k
+    while matches.shape[1]:
+        longest = matches[:, matches[2] == matches[2].max()]
+        longest = longest[:, longest[0] == longest[0].min()]
+        a, b, n = longest[:, np.argmin(longest[1])].tolist()
+        found.append((a, b, n))
+        for text, start in enumerate((a, b)):
+            matches = _without(matches, text, start, n)
+            matches = matches[:, matches[2] >= seed]
     return found
 
 
-def _seeds(piece: Piece, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, text and position in the text of every sequence of `seed` words."""
+def _seeds(piece: Piece, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of every sequence of `seed` words within a text, and the bounds of each text's hashes."""
     words = piece.word_bounds()
     row = np.repeat(np.arange(piece.rows), np.diff(words))
     hashes = sequence_hashes(piece.hashes(), seed)
-    at = np.flatnonzero(row[: len(hashes)] == row[len(row) - len(hashes) :])
-    return hashes[at], row[at], at - words[row[at]]
-
-
-def _index(items: pa.Table, seed: int) -> dict[str, object]:
-    """Seeds of the benchmark items, sorted by hash."""
-    hashes, item, at, size = [], [], [], []
-    for chunk in items.combine_chunks().to_batches():
-        for piece in pieces(chunk["text"], _SEPARATES):
-            h, row, pos = _seeds(piece, seed)
-            hashes.append(h)
-            item.append(row + piece.first)
-            at.append(pos)
-            size.append(np.diff(piece.word_bounds()))
-    joined = [np.concatenate(x) if x else np.zeros(0, dtype=np.int64) for x in (hashes, item, at, size)]
-    order = np.argsort(joined[0])
-    return {"hash": joined[0][order], "item": joined[1][order], "at": joined[2][order], "words": joined[3], "id": items["id"].to_pylist()}
-
-
-def _matches(piece: Piece, index: dict[str, object], seed: int, min_coverage: float) -> Iterator[tuple[int, object, int, int, list[Tile]]]:
+    return hashes[row[: len(hashes)] == row[len(row) - len(hashes) :]], np.append(0, np.cumsum(np.maximum(np.diff(words) - seed + 1, 0)))
+
+
+class _Items:
+    """The seeds of all benchmark items, one item after the other, and their order by hash."""
+
+    def __init__(self, items: pa.Table, seed: int):
+        seeds, sizes = [np.zeros(0, dtype=np.uint64)], [np.zeros(1, dtype=np.int64)]
+        for chunk in items.to_batches():
+            for piece in pieces(chunk["text"], _SEPARATES):
+                hashes, bounds = _seeds(piece, seed)
+                seeds.append(hashes)
+                sizes.append(np.diff(bounds))
+        self.ids, self.id_type = items["id"].to_pylist(), items["id"].type
+        self.seeds = np.concatenate(seeds)
+        self.bounds = np.cumsum(np.concatenate(sizes))
+        self.by_hash = np.argsort(self.seeds)
+        self.hashes = self.seeds[self.by_hash]
+
+    def coverable(self, hashes: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
+        """Items with any of the seeds, and how many of their words these seeds cover; no tiling covers more."""
+        hashes = np.unique(hashes)
+        low = np.searchsorted(self.hashes, hashes)
+        times = np.searchsorted(self.hashes, hashes, side="right") - low
+        at = np.sort(self.by_hash[np.repeat(low - np.cumsum(times) + times, times) + np.arange(times.sum())])
+        item = np.searchsorted(self.bounds, at, side="right") - 1
+        new = np.flatnonzero(np.diff(item, prepend=-1))
+        covers = np.minimum(np.diff(at, append=0), seed)
+        covers[np.append(new[1:], len(at)) - 1] = seed
+        return item[new], np.add.reduceat(covers, new)
+
+
+def _matches(piece: Piece, items: _Items, seed: int, min_coverage: float) -> Iterator[tuple[int, object, int, int, list[Tile]]]:
     """Text, item id, words covered, words of the item and tiles of each pair that meets the coverage."""
-    hashes, row, at = _seeds(piece, seed)
-    low = np.searchsorted(index["hash"], hashes)
-    hit = np.flatnonzero(index["hash"][np.minimum(low, len(index["hash"]) - 1)] == hashes)
-    times = np.searchsorted(index["hash"], hashes[hit], side="right") - low[hit]
-    which = np.repeat(hit, times)
-    entry = np.repeat(low[hit] - np.cumsum(times) + times, times) + np.arange(len(which))
-    row, item = row[which], index["item"][entry]
-    order = np.lexsort((item, row))
-    row, item, doc_at, item_at = row[order], item[order], at[which][order], index["at"][entry][order]
-    cuts = np.flatnonzero(np.append(True, (np.diff(row) != 0) | (np.diff(item) != 0))) if len(row) else []
-    for a, b in zip(cuts, [*cuts[1:], len(row)]):
-        size = int(index["words"][item[a]])
-        if min(len(np.unique(item_at[a:b])) * seed, size) >= min_coverage * size:
-            found = tiles(item_at[a:b], doc_at[a:b], seed)
-            covered = sum(n for _, _, n in found)
-            if covered >= min_coverage * size:
-                yield int(row[a]), index["id"][item[a]], covered, size, found
+    hashes, bounds = _seeds(piece, seed)
+    low = np.searchsorted(items.hashes, hashes)
+    known = np.flatnonzero(items.hashes[np.minimum(low, len(items.hashes) - 1)] == hashes)
+    row = np.searchsorted(bounds, known, side="right") - 1
+    new = np.flatnonzero(np.diff(row, prepend=-1))
+    for r, hits in zip(row[new].tolist(), np.split(known, new[1:])):
+        item, coverable = items.coverable(hashes[hits], seed)
+        size = items.bounds[item + 1] - items.bounds[item] + seed - 1
+        enough = coverable >= min_coverage * size
+        if enough.any():
+            doc = hashes[bounds[r] : bounds[r + 1]]
+            by_hash = np.argsort(doc, kind="stable")
+            for k, words in zip(item[enough].tolist(), size[enough].tolist()):
+                found = tiles(items.seeds[items.bounds[k] : items.bounds[k + 1]], doc, by_hash, seed)
+                covered = sum(n for _, _, n in found)
+                if covered >= min_coverage * words:
+                    yield r, items.ids[k], covered, words, found
 
 
 def benchmark_matches(
@@ -137,18 +171,18 @@ def benchmark_matches(
 
     def held_against(block: int) -> DataFrame:
         chosen = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block)
-        index = spark.sparkContext.broadcast(_index(chosen.toArrow(), min_match))
+        index = spark.sparkContext.broadcast(_Items(chosen.toArrow(), min_match))
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for piece in pieces(batch["text"], _SEPARATES) if len(index.value["hash"]) else ():
+                for piece in pieces(batch["text"], _SEPARATES) if len(index.value.seeds) else ():
                     rows = list(_matches(piece, index.value, min_match, min_coverage))
                     if rows:
                         at, item, covered, size, found = zip(*rows)
                         yield pa.RecordBatch.from_arrays(
                             [
                                 batch["id"].take(pa.array([piece.first + a for a in at])),
-                                pa.array(item),
+                                pa.array(item, index.value.id_type),
                                 pa.array(covered, pa.int32()),
                                 pa.array(size, pa.int32()),
                                 pa.array(

@@ -221,6 +221,46 @@ def test_reordered_benchmark_passages_are_found(spark, docs, none):
     assert decontamination.benchmark_matches(none, items).count() == decontamination.benchmark_matches(docs, items.where("false")).count() == 0
 
 
+def greedy_tiles(item, doc, least):
+    """Greedy string tiling word by word: again and again the longest common run of words that no tile has taken."""
+    item, doc, found = list(item), list(doc), []
+    while True:
+        longest = (0, 0, 0)
+        for a in range(len(item)):
+            for b in range(len(doc)):
+                n = 0
+                while a + n < len(item) and b + n < len(doc) and item[a + n] is not None and item[a + n] == doc[b + n]:
+                    n += 1
+                longest = max(longest, (n, -a, -b))
+        n, a, b = longest[0], -longest[1], -longest[2]
+        if n < least:
+            return found
+        found.append((a, b, n))
+        item[a : a + n] = doc[b : b + n] = [None] * n
+
+
+def test_tiles_equal_those_found_word_by_word(spark):
+    chance = random.Random(3)
+    texts = [[chance.choice("abc"[:k]) for _ in range(n)] for k in (1, 2, 3) for n in (4, 5, 17, 30)]
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    found = decontamination.benchmark_matches(
+        spark.createDataFrame(rows, "doc_id int, text string"), spark.createDataFrame(rows, "item_id int, text string"), min_coverage=0.5
+    )
+    expected = {}
+    for i, doc in enumerate(texts):
+        for k, item in enumerate(texts):
+            tiles = greedy_tiles(item, doc, 5)
+            if tiles and sum(n for *_, n in tiles) >= 0.5 * len(item):
+                expected[i, k] = tiles
+    assert {(r.id, r.item): [tuple(t) for t in r.tiles] for r in found.collect()} == expected
+
+
+def test_a_text_of_one_word_a_million_times_is_searched(spark):
+    docs = spark.range(1).selectExpr("id AS doc_id", "repeat('la ', 1000000) AS text")
+    items = spark.createDataFrame([(1, "la " * 400), (2, "five words of its own " + "la " * 300), (3, prose(50))], "item_id int, text string")
+    assert {(r.item, r.covered_words) for r in decontamination.benchmark_matches(docs, items).collect()} == {(1, 400), (2, 300)}
+
+
 def test_model_adds_up_to_one_and_beats_word_frequencies(docs, none):
     model = language_model.train(docs)
     known = Counter(w for t in TEXTS for w in [*WORD.findall(lower(t)), None])
