@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from orderstar.markets import MARKETS
 from orderstar.plans import audit, period_summaries, reports
+from orderstar.plans.carried_rates import complete_usd_by_month
 from orderstar.plans.customers import persons
 from orderstar.plans.curate import curate, curate_into, latest_run_audit, stored_curated, union_markets
 from orderstar.plans.inputs import curated_sales, fx_rates, loaded_feed, staged_feed
@@ -22,6 +23,7 @@ from orderstar.plans import dimensions
 from orderstar.plans.dimensions import CUSTOMER as CUSTOMER_DIM
 from orderstar.plans.dimensions import DATE, PAYMENT as PAYMENT_DIM, PRODUCT as PRODUCT_DIM, PROMO_CODE, REGION
 from orderstar.plans.replay import replay_customer_keys
+from orderstar.plans.sales_history import stored_history, update_history
 from orderstar.plans.star import build_star, curate_unfinished, reconcile_fact, refresh, stored_fact
 from orderstar.plans.star import check_star_keys as check_keys_of
 from orderstar.plans.star_reports import sales_rollup
@@ -194,6 +196,11 @@ def fx_effect_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.fx_effect_by_month(curated_sales(spark, tables_dir, columns=()))
 
 
+def carry_missing_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly dollar totals as stored, and with the last known rate on days without one."""
+    return complete_usd_by_month(curated_sales(spark, tables_dir, columns=()), fx_rates(spark, tables_dir))
+
+
 def sales_without_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.sales_without_rate(curated_sales(spark, tables_dir, columns=()), fx_rates(spark, tables_dir))
 
@@ -435,6 +442,18 @@ def sales_for_any_period(spark: SparkSession, tables_dir: str) -> DataFrame:
     return period_summaries.sales_by_period(period_summaries.stored_summaries(wh))
 
 
+def curated_sales_history(spark: SparkSession, tables_dir: str, cutoff: str = "2025-09-01") -> DataFrame:
+    """Every version of each market-day's sales: built from files older than ``cutoff``, then brought up to date."""
+    wh = _warehouse(spark, "curated_sales_history")
+    staged = staged_feed(spark, tables_dir)
+    refresh_rates(wh, read_table(spark, tables_dir, "fx_rates"))
+    load_feed(wh, staged.filter(F.col("file_modified") < F.lit(cutoff).cast("timestamp_ntz")))
+    update_history(wh)
+    load_feed(wh, staged)
+    update_history(wh)
+    return stored_history(wh)
+
+
 def dimension_growth(spark: SparkSession, tables_dir: str, cutoffs: tuple[str, ...] = ("2024-01-01", "2025-01-01")) -> DataFrame:
     """Members added per dimension by a refresh up to each cutoff, one with the rest, and one without new files."""
     wh = _warehouse(spark, "dimension_growth")

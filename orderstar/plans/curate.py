@@ -74,7 +74,12 @@ def curate(
     kept = candidates(loaded, markets)
     versions = candidates(loaded_with_repeats, markets) if loaded_with_repeats is not None else None
     newest = latest_delivery(kept, ["market", "order_dt"], "file_modified", versions_from=versions)
-    joined = with_rates(newest, rates, markets)
+    return curated_layout(newest, rates, markets)
+
+
+def curated_layout(loaded: DataFrame, rates: DataFrame, markets: list[Market], also: Iterable[str] = ()) -> DataFrame:
+    """Loaded rows in the curated columns, with the day's rate and US-dollar amounts, and with the columns ``also``."""
+    joined = with_rates(loaded, rates, markets)
     rate = F.col("exchange_rate")
     has_key = "sales_order_key" in loaded.columns
     cols = {
@@ -107,7 +112,7 @@ def curate(
         f for f in CURATED_SCHEMA.fields
         if f.name not in PASS_THROUGH or source_of.get(f.name, f.name) in loaded.columns
     ]
-    out = joined.select(*[cols[f.name].cast(f.dataType).alias(f.name) for f in present])
+    out = joined.select(*[cols[f.name].cast(f.dataType).alias(f.name) for f in present], *also)
     return out if has_key else out.drop("sales_order_key")
 
 
@@ -206,7 +211,7 @@ def stored_curated(wh: Warehouse) -> DataFrame:
     return wh.read_curated().select(*CURATED_COLUMNS)
 
 
-def _usd_sql(amount: str, rate: str) -> str:
+def usd_sql(amount: str, rate: str) -> str:
     """Exact amount / rate rounded half away from zero to 8 places, in integer arithmetic."""
     a = f"CAST({amount} * 100 AS HUGEINT)"
     r = f"CAST({rate} * 10000000 AS HUGEINT)"
@@ -238,8 +243,8 @@ SELECT order_id, order_dt, customer_name, mobile_key, market AS country,
   unit_price AS local_unit_price, promotion_code,
   final_order_amount AS local_total_order_amt, tax_amount AS local_tax_amt,
   rate AS exchange_rate,
-  {_usd_sql("final_order_amount", "rate")} AS usd_total_order_amt,
-  {_usd_sql("tax_amount", "rate")} AS usd_tax_amt,
+  {usd_sql("final_order_amount", "rate")} AS usd_total_order_amt,
+  {usd_sql("tax_amount", "rate")} AS usd_tax_amt,
   payment_status, shipping_status, payment_method, payment_provider, contact_no, shipping_address
 FROM priced
 """
