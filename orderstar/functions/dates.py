@@ -35,3 +35,8 @@ def weekday_parts(d: Column) -> dict[str, Column]:
 
 def month_start(d: Column) -> Column:
     return F.trunc(d, "month")
+
+
+def day_counter(d: Column, first: Column) -> Column:
+    """Running number of a day: 1 on the first day, going on across months and years."""
+    return F.date_diff(d, first) + 1

@@ -17,11 +17,13 @@ from orderstar.plans import audit, period_summaries, reports
 from orderstar.plans.carried_rates import complete_usd_by_month
 from orderstar.plans.customers import persons
 from orderstar.plans.curate import curate, curate_into, latest_run_audit, stored_curated, union_markets
+from orderstar.plans.forecast import forecast_daily_orders as forecast
 from orderstar.plans.inputs import curated_sales, fx_rates, loaded_feed, staged_feed
 from orderstar.operators.topk import limit_rows
 from orderstar.plans import dimensions
 from orderstar.plans.dimensions import CUSTOMER as CUSTOMER_DIM
 from orderstar.plans.dimensions import DATE, PAYMENT as PAYMENT_DIM, PRODUCT as PRODUCT_DIM, PROMO_CODE, REGION
+from orderstar.plans.product_links import bought_together
 from orderstar.plans.replay import replay_customer_keys
 from orderstar.plans.sales_history import stored_history, update_history
 from orderstar.plans.star import build_star, curate_unfinished, reconcile_fact, refresh, stored_fact
@@ -201,6 +203,16 @@ def carry_missing_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return complete_usd_by_month(curated_sales(spark, tables_dir, columns=()), fx_rates(spark, tables_dir))
 
 
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten phones most strongly linked to each phone by common buyers."""
+    return bought_together(curated_sales(spark, tables_dir, columns=[*CUSTOMER, "mobile_key"]))
+
+
+def forecast_daily_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected daily orders of each country for the four weeks after the last order day."""
+    return forecast(curated_sales(spark, tables_dir, columns=()))
+
+
 def sales_without_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.sales_without_rate(curated_sales(spark, tables_dir, columns=()), fx_rates(spark, tables_dir))
 

@@ -8,8 +8,9 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest side, in rows, that is broadcast after its size has been checked.
+# Largest side, in rows and in bytes, that is broadcast after its size has been checked.
 DEFAULT_BROADCAST_ROWS = 500_000
+DEFAULT_BROADCAST_BYTES = 100_000_000
 
 
 def null_safe_condition(left: DataFrame, right: DataFrame, keys: Sequence[str], right_keys: Sequence[str] | None = None) -> Column:
@@ -32,15 +33,22 @@ def anti_join_keys(df: DataFrame, existing: DataFrame, keys: Sequence[str], null
     return df.join(other, cond, "left_anti")
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after counting it; beyond ``max_rows`` leave the join to a shuffle.
+def _row_bytes(df: DataFrame) -> Column:
+    """About what a row takes: 16 bytes a column, and the length of its texts."""
+    texts = [F.coalesce(F.octet_length(c), F.lit(0)) for c, kind in df.dtypes if kind in ("string", "binary")]
+    return sum(texts, F.lit(16 * len(df.columns)))
 
-    A small side stays persisted so the count and the broadcast share one
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Broadcast ``df`` only after measuring it; beyond either limit leave the join to a shuffle.
+
+    A small side stays persisted so that measuring and broadcasting share one
     computation; a large side is released again and joined with a shuffle join,
     which adaptive execution can split on skewed keys.
     """
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if cached.count() <= max_rows:
+    rows, size = cached.agg(F.count(F.lit(1)), F.sum(_row_bytes(cached))).first()
+    if rows <= max_rows and (size or 0) <= max_bytes:
         return F.broadcast(cached)
     cached.unpersist()
     return df

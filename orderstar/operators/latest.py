@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderstar.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
@@ -42,3 +42,16 @@ def latest_delivery(
     source = versions_from if versions_from is not None else df
     latest = broadcast_if_small(latest_versions(source.select(*keys, version), keys, version), max_broadcast_rows)
     return df.join(latest, keys, "inner").filter(F.col(version) == F.col(_LATEST)).drop(_LATEST)
+
+
+def partial_versions(df: DataFrame, partition_by: Sequence[str], version: str, least_share: float) -> DataFrame:
+    """Versions with fewer rows than ``least_share`` of the largest earlier version of their group.
+
+    One row each, with ``delivery_rows`` and ``largest_rows``. Rows are counted first, so the window sees one row per
+    version. Groups with NULL keys are dropped.
+    """
+    keys = list(partition_by)
+    sizes = df.dropna(subset=keys).groupBy(*keys, version).agg(F.count(F.lit(1)).alias("delivery_rows"))
+    earlier = Window.partitionBy(*keys).orderBy(version).rowsBetween(Window.unboundedPreceding, -1)
+    compared = sizes.withColumn("largest_rows", F.max("delivery_rows").over(earlier))
+    return compared.where(F.col("delivery_rows") < F.col("largest_rows") * F.lit(least_share))

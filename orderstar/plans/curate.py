@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 
 from orderstar.functions.numbers import to_usd
 from orderstar.markets import MARKETS, Market
-from orderstar.operators.latest import latest_delivery
+from orderstar.operators.joins import broadcast_if_small
+from orderstar.operators.latest import latest_delivery, partial_versions
 from orderstar.sources.feed import LOADED_FEED_SQL
 from orderstar.sources.rates import FX_RATES_SQL
 from orderstar.schemas import CURATED_COLUMNS, CURATED_SCHEMA
@@ -135,6 +136,7 @@ def curate_into(
     wh: Warehouse,
     markets: Iterable[Market] | None = None,
     touched: DataFrame | None = None,
+    least_share: float | None = None,
 ) -> None:
     """Recompute curated partitions (country, order month) and replace them in the warehouse.
 
@@ -142,6 +144,10 @@ def curate_into(
     the months that newly loaded files contain; without it every partition of the
     markets is rebuilt.  Each curated partition is recomputed from all source
     rows of its month, so superseded deliveries drop out and nothing is appended twice.
+
+    With ``least_share``, a delivery with fewer rows than that share of the largest
+    earlier one of its day is taken for broken off: it replaces nothing, and the
+    audit records it.
     """
     markets = list(markets or MARKETS.values())
     codes = [m.code for m in markets]
@@ -160,12 +166,27 @@ def curate_into(
             .join(months, ["market", "order_month"], "left_semi")
             .drop("order_month")
         )
+    if least_share is not None:
+        source = _without_partial_deliveries(wh, source, least_share)
     rates = wh.read_rates()
     cur = curate(source, rates, markets).withColumn("order_month", order_month(F.col("order_dt")))
     wh.replace_partitions(cur, wh.curated, ["country", "order_month"])
     _record_curate_run(wh, codes, touched)
 
 
+DELIVERY = ["market", "order_dt", "file_modified"]
+
+
+def _without_partial_deliveries(wh: Warehouse, source: DataFrame, least_share: float) -> DataFrame:
+    """Source rows but for those of deliveries that broke off, which are recorded first."""
+    held = partial_versions(source, ["market", "order_dt"], "file_modified", least_share)
+    run = F.localtimestamp().alias("run_at")
+    held = broadcast_if_small(held.select(run, *DELIVERY, "delivery_rows", "largest_rows"))
+    wh.append(held.coalesce(1), wh.held_deliveries)
+    # Undated rows have no delivery and stay: an anti join keeps what matches nothing.
+    return source.join(held, DELIVERY, "left_anti")
+
+
 def _record_curate_run(wh: Warehouse, codes: list[str], touched: DataFrame | None) -> None:
     """Audit counts per country and month: curated rows, rows without a rate, undated paid+delivered rows.
 

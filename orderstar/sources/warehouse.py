@@ -63,6 +63,17 @@ DIMENSION_RUN_SCHEMA = T.StructType(
     ]
 )
 
+HELD_DELIVERY_SCHEMA = T.StructType(
+    [
+        T.StructField("run_at", T.TimestampNTZType()),
+        T.StructField("market", T.StringType()),
+        T.StructField("order_dt", T.DateType()),
+        T.StructField("file_modified", T.TimestampNTZType()),
+        T.StructField("delivery_rows", T.LongType()),
+        T.StructField("largest_rows", T.LongType()),
+    ]
+)
+
 PARTITIONED_CURATED = T.StructType(CURATED_SCHEMA.fields + [T.StructField("order_month", T.StringType())])
 PARTITIONED_FACT = T.StructType(
     FACT_SCHEMA.fields
@@ -119,6 +130,10 @@ class Warehouse:
     def curate_runs(self) -> str:
         return f"{self.root}/audit/curate_runs"
 
+    @property
+    def held_deliveries(self) -> str:
+        return f"{self.root}/audit/held_deliveries"
+
     @property
     def dimension_runs(self) -> str:
         return f"{self.root}/audit/dimension_runs"
@@ -172,6 +187,9 @@ class Warehouse:
     def read_curate_runs(self) -> DataFrame:
         return self.read(self.curate_runs, CURATE_RUN_SCHEMA)
 
+    def read_held_deliveries(self) -> DataFrame:
+        return self.read(self.held_deliveries, HELD_DELIVERY_SCHEMA)
+
     def read_dimension_runs(self) -> DataFrame:
         return self.read(self.dimension_runs, DIMENSION_RUN_SCHEMA)
 
