@@ -295,6 +295,31 @@ def test_archives_round_trip_in_order(spark):
         assert list(warc.merge([[(x,) for x in r] for r in runs])) == sorted((x,) for r in runs for x in r)
 
 
+def dice(a, b):
+    a, b = (re.findall(r"[^\W_]+", x.lower()) for x in (a, b))
+    pairs = set(zip(a, a[1:])) & set(zip(b, b[1:]))
+    return 2 * len(pairs) / (max(len(a) - 1, 0) + len(set(zip(b, b[1:]))))
+
+
+def test_licence_versions_and_damaged_notices_against_every_template(spark):
+    """Notices with words left out, changed or added: the best of all templates, computed without pruning."""
+    texts = [t for _, t in license_scan.TEMPLATES]
+    for text in list(texts):
+        parts = text.split()
+        for share in (0.05, 0.1, 0.2):
+            changed = [random.choice([w, "", prose(2)]) if random.random() < share else w for w in parts]
+            texts.append(" ".join(changed))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.id: (r.license, round(r.dice, 9)) for r in license_scan.license_notices(docs).collect()}
+    best = [max((dice(t, template), name) for name, template in license_scan.TEMPLATES) for t in texts]
+    assert found == {i: (name, round(d, 9)) for i, (d, name) in enumerate(best) if d >= license_scan.MIN_DICE}
+    # a template that has a bigram twice stays a little below 1
+    assert all(found[i][0] == name and found[i][1] > 0.9 for i, (name, _) in enumerate(license_scan.TEMPLATES))
+    header = "/*\n * This program is free software; you can redistribute it and/or modify\n * it under the terms of the GNU General Public License as published by\n * the Free Software Foundation; either version 2 of the License, or\n * (at your option) any later version.\n *\n * More text.\n */"
+    (notice,) = license_scan.license_notices(spark.createDataFrame([(1, header)], docs.schema)).collect()
+    assert notice.license == "GPL-2.0" and notice.dice > 0.95
+
+
 def test_licence_notices(spark, docs, none):
     texts = [f"{prose(50)}\n# Released under the MIT license\n", "Permission is hereby granted,\nfree of charge, to any person obtaining a copy\nof this software and associated documentation files", "mit license " * 50]
     found = license_scan.license_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
