@@ -1,14 +1,15 @@
 """Phrases whose words occur together far more often than apart, for each language.
 
-Phrases that occur often enough are found level by level. Hashes of all two-word phrases are counted, then those of
-longer phrases whose parts were frequent. Different phrases with one hash can only count too much, so no frequent phrase
-is lost. The candidates are then counted exactly: tries of bounded size are sent to the workers, where the states of all
-positions of a text advance together, one word at a time. The states that accept a phrase are counted and summed up.
+Words and phrases that occur often enough are found level by level. Hashes of all words are counted, then those of longer
+phrases whose parts were frequent. Different phrases with one hash can only count too much, so no frequent phrase is lost.
+One more pass over the texts takes the longest such phrase that starts at each word. These are dealt to tries of bounded
+size, where the states of all of them advance together, one word at a time: a state's phrase occurs as often as the
+phrases that pass it. So the texts are read as many times as phrases have words, and once more, however many phrases
+there are.
 """
 
 from __future__ import annotations
 
-import pickle
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,8 +22,8 @@ from orderstar.llm.hash_filter import HashFilter
 from orderstar.llm.words import IS_SPACE, LOWER, Piece, mix, pieces
 from orderstar.sources.tables import stored
 
-#: Phrases of one trie; more of them take another pass over the texts. A trie of this size has some 30 MB.
-TRIE_PHRASES = 500_000
+#: Phrases of one trie; more of them make more tries. A trie of this size has some 12 MB.
+TRIE_PHRASES = 200_000
 
 _BREAKS = np.zeros(256, dtype=bool)
 _BREAKS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
@@ -37,19 +38,20 @@ def _runs(piece: Piece) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _phrase_hashes(piece: Piece, langs: np.ndarray, filters: list[HashFilter], longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Length, first words and hashes of the phrases of 2 to `longest` words whose shorter parts pass their filters."""
+    """Length, first words and hashes of the phrases of 1 to `longest` words whose shorter parts pass their filters."""
     row, run = _runs(piece)
     words = piece.hashes()
     hashes = mix(words + langs[row] * _FACTOR)
     usable = np.ones(len(words), dtype=bool)
-    for length in range(2, longest + 1):
-        n = max(0, len(words) - length + 1)
-        usable = usable[:n] & usable[1 : n + 1] & (run[:n] == run[length - 1 :])
-        hashes = mix(hashes[:n] * _FACTOR + words[length - 1 :])
+    for length in range(1, longest + 1):
+        if length > 1:
+            n = max(0, len(words) - length + 1)
+            usable = usable[:n] & usable[1 : n + 1] & (run[:n] == run[length - 1 :])
+            hashes = mix(hashes[:n] * _FACTOR + words[length - 1 :])
         first = np.flatnonzero(usable)
         yield length, first, hashes[first]
         if length < longest:
-            usable[first] = filters[length - 2].holds(hashes[first])
+            usable[first] = filters[length - 1].holds(hashes[first])
 
 
 def _frequent(texts: DataFrame, length: int, least: int, shorter: list[HashFilter]) -> HashFilter:
@@ -77,80 +79,65 @@ def _texts_of(piece: Piece, first: np.ndarray, length: int) -> pa.Array:
     return pa.StringArray.from_buffers(len(first), pa.py_buffer(offsets), pa.py_buffer(LOWER[text[kept]]))
 
 
-def _candidates(texts: DataFrame, filters: list[HashFilter]) -> DataFrame:
-    """Distinct `lang` and `phrase` that pass the filters; the empty phrase has the number of `words` of the language."""
+def _longest_phrases(texts: DataFrame, filters: list[HashFilter]) -> DataFrame:
+    """The longest phrase that passes the filters from each word on: `lang`, `phrase` and `count`.
+
+    The phrase is empty where the word itself does not pass, so the counts of a language add up to its words.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(filters)
-    names = ["lang", "phrase", "words"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             codes = batch["code"].to_numpy().view(np.uint64)
             for piece in pieces(batch["text"], _SEPARATORS):
-                langs = batch["lang"].slice(piece.first, piece.rows)
-                yield pa.RecordBatch.from_arrays([langs, pa.array([""] * piece.rows), pa.array(np.diff(piece.word_bounds()))], names)
+                langs = codes[piece.first : piece.first + piece.rows]
                 row, _ = _runs(piece)
-                for length, first, hashes in _phrase_hashes(piece, codes[piece.first : piece.first + piece.rows], shared.value, len(filters) + 1):
-                    passed = shared.value[length - 2].holds(hashes)
-                    first = first[passed][np.unique(hashes[passed], return_index=True)[1]]
-                    if len(first):
-                        yield pa.RecordBatch.from_arrays([langs.take(pa.array(row[first])), _texts_of(piece, first, length), pa.array(np.zeros(len(first), dtype=np.int64))], names)
+                hashes, lengths = langs[row], np.zeros(len(row), dtype=np.int64)
+                for length, first, found in _phrase_hashes(piece, langs, shared.value, len(filters)):
+                    passed = shared.value[length - 1].holds(found)
+                    hashes[first[passed]], lengths[first[passed]] = found[passed], length
+                _, first, count = np.unique(hashes, return_index=True, return_counts=True)
+                for length in np.unique(lengths[first]).tolist():
+                    these = lengths[first] == length
+                    phrases = _texts_of(piece, first[these], length) if length else pa.array([""] * these.sum())
+                    names = batch["lang"].take(pa.array(piece.first + row[first[these]]))
+                    yield pa.RecordBatch.from_arrays([names, phrases, pa.array(count[these])], ["lang", "phrase", "count"])
 
-    found = texts.mapInArrow(run, "lang string, phrase string, words long")
-    return found.groupBy("lang", "phrase").agg(F.sum("words").alias("words"))
+    return texts.mapInArrow(run, "lang string, phrase string, count long").groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
 
 
-def _sequences(phrases: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+def _sequences(piece: Piece, langs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Language and words of each phrase as one ragged list of hashes."""
-    piece = next(pieces(phrases["phrase"].combine_chunks(), _SEPARATORS, most=1 << 62))
     words = piece.word_bounds()
-    return np.insert(piece.hashes(), words[:-1], phrases["code"].to_numpy().view(np.uint64)), words + np.arange(len(words))
+    return np.insert(piece.hashes(), words[:-1], langs), words + np.arange(len(words))
 
 
-def trie_counts(trie: DoubleArray, piece: Piece, langs: np.ndarray, longest: int) -> np.ndarray:
-    """How often each sequence of the trie (a language, then words) occurs in a piece; the last figure means nothing."""
-    row, run = _runs(piece)
-    codes = trie.codes(piece.hashes())
-    dead, unknown = len(trie.base) - 1, trie.accepts[-1]
-    states = trie.step(np.zeros(len(langs), dtype=np.int64), trie.codes(langs))[row]
-    first = np.flatnonzero(codes >= 0)
-    states, counts = states[first], np.zeros(unknown + 1, dtype=np.int64)
-    for depth in range(longest):
-        inside = np.flatnonzero(first + depth < len(codes))
-        inside = inside[run[first[inside] + depth] == run[first[inside]]]
-        states = trie.step(states[inside], codes[first[inside] + depth])
-        alive = states != dead
-        first, states = first[inside][alive], states[alive]
-        counts += np.bincount(trie.accepts[states], minlength=unknown + 1)
-    return counts
-
-
-def _count(texts: DataFrame, phrases: DataFrame, longest: int) -> DataFrame:
-    """Exact `count` of each phrase: `phrase_id`, `count`. `phrases` has `phrase_id`, `code` and `phrase`."""
+def trie_counts(phrases: pa.Table) -> pa.Table:
+    """How often each phrase occurs that some of the different `phrases` start with, by their own counts."""
+    piece = next(pieces(phrases["phrase"].combine_chunks(), _SEPARATORS, most=1 << 62))
+    symbols, bounds = _sequences(piece, phrases["code"].to_numpy().view(np.uint64))
+    trie, words, count = DoubleArray(symbols, bounds), piece.word_bounds()[:-1], phrases["count"].to_numpy()
+    codes, length, row = trie.codes(symbols), np.diff(bounds), np.arange(len(count))
+    states, found = trie.step(np.zeros(len(row), dtype=np.int64), codes[bounds[:-1]]), []
+    for depth in range(1, int(length.max())):
+        longer = length[row] > depth
+        row = row[longer]
+        states = trie.step(states[longer], codes[bounds[row] + depth])
+        _, first, own = np.unique(states, return_index=True, return_inverse=True)
+        total = np.zeros(len(first), dtype=np.int64)
+        np.add.at(total, own, count[row])
+        first = row[first]
+        found.append(pa.table({"lang": phrases["lang"].take(pa.array(first)), "phrase": _texts_of(piece, words[first], depth), "count": total}))
+    return pa.concat_tables(found)
+
+
+def _count(longest_phrases: DataFrame) -> DataFrame:
+    """Exact `count` of each `lang` and `phrase` that the longest phrases start with."""
+    phrases = longest_phrases.where("phrase != ''").select("lang", "phrase", "count", F.xxhash64("lang").alias("code"))
     tries = 1 + phrases.count() // TRIE_PHRASES
-
-    def build(table: pa.Table) -> pa.Table:
-        trie = pickle.dumps((DoubleArray(*_sequences(table)), table["phrase_id"].to_numpy()))
-        return pa.table({"trie": pa.array([trie], pa.binary())})
-
-    built = phrases.groupBy(F.pmod(F.xxhash64("phrase", "code"), F.lit(tries))).applyInArrow(build, "trie binary")
-    counts = None
-    for (held,) in stored(built, "tries").toLocalIterator():  # of bounded size, one after the other
-        shared = texts.sparkSession.sparkContext.broadcast(bytes(held))
-
-        def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            trie, ids = pickle.loads(shared.value)
-            counts = np.zeros(len(ids) + 1, dtype=np.int64)
-            for batch in batches:
-                codes = batch["code"].to_numpy().view(np.uint64)
-                for piece in pieces(batch["text"], _SEPARATORS):
-                    counts += trie_counts(trie, piece, codes[piece.first : piece.first + piece.rows], longest)
-            found = np.flatnonzero(counts[:-1])
-            yield pa.RecordBatch.from_arrays([pa.array(ids[found]), pa.array(counts[found])], ["phrase_id", "count"])
-
-        found = stored(texts.select("code", "text").mapInArrow(run, "phrase_id long, count long").groupBy("phrase_id").agg(F.sum("count").alias("count")), "phrase-counts")
-        shared.destroy()
-        counts = found if counts is None else counts.union(found)
-    return counts
+    # Dealt by their first two words, so that a frequent word does not make one trie large; its own counts are added up.
+    dealt = phrases.groupBy(F.pmod(F.xxhash64("lang", F.substring_index("phrase", " ", 2)), F.lit(tries)))
+    return dealt.applyInArrow(trie_counts, "lang string, phrase string, count long").groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
 
 
 def _parts(phrase: Column, least: int, most: int) -> Column:
@@ -187,19 +174,14 @@ def collocations(
     lang = F.coalesce(F.col(lang_column).cast("string"), F.lit("und"))
     texts = docs.select(lang.alias("lang"), F.xxhash64(lang).alias("code"), F.col(text_column).cast("string").alias("text"))
     filters: list[HashFilter] = []
-    for length in range(2, longest + 1):
+    for length in range(1, longest + 1):
         filters.append(_frequent(texts, length, least_count, filters))
-    found = stored(_candidates(texts, filters), "candidates")
-    totals = found.where("phrase = ''").select("lang", F.col("words").alias("n"))
-    phrases = found.where("phrase != ''").select("lang", "phrase")
-    phrases = phrases.union(phrases.select("lang", F.explode(_parts(F.col("phrase"), 1, longest - 1)))).distinct()
-    phrases = stored(phrases.select("lang", "phrase", F.xxhash64("lang").alias("code"), F.monotonically_increasing_id().alias("phrase_id")), "phrases")
-    counts = _count(texts, phrases.select("phrase_id", "code", "phrase"), longest)
-    if counts is None:
-        counts = phrases.select("phrase_id", F.lit(0).cast("long").alias("count"))
-    counts = stored(phrases.join(counts, "phrase_id").select("lang", "phrase", "count"), "counted-phrases")
-
-    often = counts.where((F.col("count") >= least_count) & F.col("phrase").contains(" ")).withColumnRenamed("count", "a")
+    found = stored(_longest_phrases(texts, filters), "longest-phrases")
+    totals = found.groupBy("lang").agg(F.sum("count").alias("n"))
+    # the parts of a phrase occur as often as the phrase at least
+    counts = stored(_count(found).where(F.col("count") >= least_count), "counted-phrases")
+
+    often = counts.where(F.col("phrase").contains(" ")).withColumnRenamed("count", "a")
     words = F.split("phrase", " ")
     cuts = often.select("lang", "phrase", "a", F.explode(F.sequence(F.lit(1), F.size(words) - 1)).alias("k")).select(
         "lang", "phrase", "a", "k", F.array_join(F.slice(words, 1, F.col("k")), " ").alias("first"), F.array_join(F.slice(words, F.col("k") + 1, F.size(words)), " ").alias("rest")

@@ -131,6 +131,22 @@ def test_collocations_equal_plain_counting(spark, monkeypatch, size):
     assert phrases.collocations(docs.where("false")).count() == 0
 
 
+def test_collocations_read_the_texts_equally_often_for_many_phrases(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "TRIE_PHRASES", 10)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rng = random.Random(7)
+    rows = [(" ".join(f"w{rng.randrange(12)}" for _ in range(40)), "en") for _ in range(50)]
+    docs = spark.createDataFrame(rows, "text string, lang string").coalesce(1).mapInArrow(counted, "text string, lang string")
+    assert phrases.collocations(docs, least_count=2).count() > 100
+    assert read.value == 4 * len(rows)  # for words, for phrases of two and of three words, and to count them
+
+
 def test_double_array_finds_its_sequences_only():
     rng = np.random.default_rng(5)
     symbols = rng.integers(0, 1 << 63, 300, dtype=np.uint64)
