@@ -38,3 +38,16 @@ def test_status_filter_is_pushed_to_the_scan(spark, tiny_tables):
 def test_sales_rate_match_never_shuffles_sales_by_date(spark, tiny_tables):
     plan = _plan(jobs.sales_rate_full_join(spark, tiny_tables))
     assert "FullOuter" not in plan
+
+
+NARROW = [jobs.payment_status_funnel]
+
+
+@pytest.mark.parametrize("job", NARROW, ids=[j.__name__ for j in NARROW])
+def test_names_and_addresses_stay_out_of_reports_that_do_not_show_them(spark, tiny_tables, job):
+    spark.conf.set("spark.sql.debug.maxToStringFields", "1000")
+    try:
+        plan = _plan(job(spark, tiny_tables))
+    finally:
+        spark.conf.unset("spark.sql.debug.maxToStringFields")
+    assert "payment_status" in plan and "customer_name" not in plan and "shipping_address" not in plan
