@@ -40,7 +40,7 @@ def test_sales_rate_match_never_shuffles_sales_by_date(spark, tiny_tables):
     assert "FullOuter" not in plan
 
 
-NARROW = [jobs.payment_status_funnel, jobs.latest_delivery_rows, jobs.load_reconcile]
+NARROW = [jobs.payment_status_funnel, jobs.latest_delivery_rows, jobs.load_reconcile, jobs.rate_gaps]
 
 
 @pytest.mark.parametrize("job", NARROW, ids=[j.__name__ for j in NARROW])
