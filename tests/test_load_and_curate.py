@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from orderstar.plans.audit import superseded_files
 from orderstar.plans.curate import curate, curate_into, stored_curated
 from orderstar.session import fresh_folder
-from orderstar.sources.feed import file_reconcile, loaded_rows, parse_feed, reject_rows
-from orderstar.sources.load import load_feed, load_rates_into
+from orderstar.sources.feed import file_reconcile, loaded_rows, parse_feed, parse_records, reject_rows
+from orderstar.sources.load import file_positions, load_feed, load_rates_into, without_copies
 from orderstar.sources.rates import RateFileError, load_rates
 from orderstar.sources.warehouse import Warehouse
 
@@ -133,3 +133,17 @@ def test_a_wholly_rejected_file_is_recorded_once(spark, tmp_path):
     assert wh.read_history().count() == 2 and wh.read_rejects().count() == 1
     load_feed(wh, staged(spark, [record("IN", "b", 1, T2, tax_amount="1")]))  # the file was sent again
     assert wh.read_source().count() == 2
+
+
+def test_only_files_staged_twice_are_searched_for_copies(spark, tmp_path):
+    feed = staged(spark, [record("IN", f, i, T1, order_id=f"{f}{i}") for f in "abc" for i in (1, 2, 40_000)])
+    twice = feed.union(feed.where("file_path = 'b'"))
+    once = without_copies(parse_records(feed), file_positions(feed))
+    assert "Exchange" not in once._jdf.queryExecution().executedPlan().toString()  # unrepeated records are not shuffled
+    wh = Warehouse(spark, str(tmp_path))
+    load_feed(wh, twice)
+    assert {r.file_path: (r.staged_rows, r.repeated_rows) for r in wh.read_history().collect()} == {"a": (3, 0), "b": (3, 3), "c": (3, 0)}
+    load_feed(wh, twice.union(staged(spark, [record("IN", "A", 1, T2)])))
+    rows = wh.read_source().collect()
+    assert len(rows) == len({r.sales_order_key for r in rows}) == 10
+    assert min(r.sales_order_key for r in rows if r.load_id == 2) > max(r.sales_order_key for r in rows if r.load_id == 1)
