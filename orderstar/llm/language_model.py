@@ -28,6 +28,8 @@ from orderstar.sources.tables import stored
 BUCKET_TEXT = 8_000_000
 #: Pairs that a task holds before it passes them on.
 HELD_PAIRS = 2_000_000
+#: About so many of them go into one batch.
+SENT_PAIRS = 200_000
 
 START, END = np.uint64(1), np.uint64(2)  # stand for the start and the end of a text among the word hashes
 _SUMS = ["frequency", "types", "total", "n1", "n2", "n3", "n4", "more"]
@@ -83,18 +85,28 @@ def _bucket(hashes: np.ndarray, bits: int) -> np.ndarray:
     return (hashes >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(hashes), dtype=np.int64)
 
 
-def _count(texts: DataFrame, folder: str, bits: int) -> DataFrame:
-    """Save the pairs' counts; return what each bucket knows of each word (`word` and the columns of _SUMS)."""
-
-    def packed(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-        keys, before, word, count = _sum_pairs(*(np.concatenate(x) for x in zip(*held)))
-        edges = np.searchsorted(_bucket(keys, bits), np.arange((1 << bits) + 1))
+def _packed(held: list[tuple[np.ndarray, ...]], bits: int) -> Iterator[pa.RecordBatch]:
+    """Pairs with their counts, a row for each bucket; empties `held`. Few buckets go into a batch, so that no second copy of all pairs is in memory."""
+    parts = [np.concatenate(x) for x in zip(*held)]
+    held.clear()
+    keys, before, word, count = _sum_pairs(*parts)
+    del parts
+    edges = np.searchsorted(_bucket(keys, bits), np.arange((1 << bits) + 1))
+    del keys
+    found = np.flatnonzero(np.diff(edges))
+    ends = np.searchsorted(edges[found + 1], np.arange(SENT_PAIRS, edges[-1] + SENT_PAIRS, SENT_PAIRS))
+    for some in np.split(found, np.unique(ends)):
         rows = []
-        for b in np.flatnonzero(np.diff(edges)):
+        for b in some:
             own = np.arange(edges[b], edges[b + 1])
             own = own[np.argsort(before[own], kind="stable")]  # repeated values side by side take little space
             rows.append((int(b), before[own].tobytes(), word[own].tobytes(), count[own].astype(np.uint32).tobytes()))
-        return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), (pa.int32(), *[pa.binary()] * 3))], ["bucket", "before", "word", "count"])
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), (pa.int32(), *[pa.binary()] * 3))], ["bucket", "before", "word", "count"])
+
+
+def _count(texts: DataFrame, folder: str, bits: int) -> DataFrame:
+    """Save the pairs' counts; return what each bucket knows of each word (`word` and the columns of _SUMS)."""
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -104,10 +116,10 @@ def _count(texts: DataFrame, folder: str, bits: int) -> DataFrame:
                 held.append(_sum_pairs(before, word, np.ones(len(word), dtype=np.int64))[1:])
                 size += len(held[-1][0])
                 if size > HELD_PAIRS:
-                    yield packed(held)
-                    held, size = [], 0
+                    yield from _packed(held, bits)
+                    size = 0
         if size:
-            yield packed(held)
+            yield from _packed(held, bits)
 
     def add_up(key: tuple[pa.Scalar], table: pa.Table) -> pa.Table:
         parts = [np.frombuffer(b"".join(table[c].to_pylist()), dtype=t) for c, t in (("before", np.uint64), ("word", np.uint64), ("count", np.uint32))]

@@ -354,3 +354,15 @@ def test_nearest_examples_are_exact():
     for term, weight in index.vectors(np.concatenate(hashes), np.cumsum([0, *map(len, hashes)])):
         every = np.sort(weight @ weights[term])[::-1][:20]
         assert np.allclose(index.nearest(term, weight, 20)[1], every[every > 0])
+
+
+def test_word_pairs_are_sent_in_small_batches():
+    words = np.arange(10**6, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    held = [(words, words[::-1].copy(), np.ones(len(words), dtype=np.int64))] * 2
+    batches = list(language_model._packed(held, bits=7))
+    assert not held and len(batches) >= 4
+    assert max(b.nbytes for b in batches) < 6_000_000  # all pairs take 20 MB
+    assert sum(len(x) for b in batches for x in b["word"].to_pylist()) == 8 * len(words)
+    assert sum(np.frombuffer(x, dtype=np.uint32).sum() for b in batches for x in b["count"].to_pylist()) == 2 * len(words)
+    buckets = [x for b in batches for x in b["bucket"].to_pylist()]
+    assert buckets == sorted(set(buckets))
