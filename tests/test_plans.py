@@ -1,8 +1,13 @@
 """Plan checks: no Python UDFs, no cartesian products, filters reach the Parquet scan."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderstar import jobs
+from orderstar.plans.dimensions import CUSTOMER, DIMENSIONS
+from orderstar.plans.fact import sales_fact
+from orderstar.schemas import CURATED_SCHEMA
+from orderstar.sources.warehouse import empty_table
 
 REPORTS = [
     jobs.usd_revenue_by_country_quarter,
@@ -51,3 +56,16 @@ def test_names_and_addresses_stay_out_of_reports_that_do_not_show_them(spark, ti
     finally:
         spark.conf.unset("spark.sql.debug.maxToStringFields")
     assert "payment_status" in plan and "customer_name" not in plan and "shipping_address" not in plan
+
+
+def test_the_fact_is_shuffled_for_customers_only_when_its_other_texts_are_keys(spark):
+    dims = {d.name: empty_table(spark, d.schema) for d in DIMENSIONS}
+    customers = spark.range(9).select(F.col("id").alias(CUSTOMER.key), *[F.col("id").cast("string").alias(c) for c in CUSTOMER.columns[1:]])
+    of_kind = {"date": F.current_date()}
+    sales = spark.range(9).select(*[of_kind.get(f.dataType.simpleString(), F.col("id")).cast(f.dataType).alias(f.name) for f in CURATED_SCHEMA])
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(sales_fact(sales, dims | {CUSTOMER.name: customers}, max_broadcast_rows=5))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.count("SortMergeJoin") == 1 and plan.index("SortMergeJoin") < plan.index("BroadcastHashJoin")
