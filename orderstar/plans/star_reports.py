@@ -30,16 +30,16 @@ def sales_rollup(wh: Warehouse) -> DataFrame:
         F.count(F.when(F.col("order_weekday") == "Weekend", True)).alias("weekend_orders"),
         F.sum("usd_total_order_amt").alias("usd_total"),
     )
-    totals = per_customer.rollup(*LEVELS).agg(
-        (F.lit(len(LEVELS)) - F.bit_count(F.grouping_id())).cast("int").alias("level"),
-        F.sum("orders").alias("orders"),
-        F.sum("units").alias("units"),
-        F.count_distinct("customer_id_fk").alias("customers"),
-        F.sum("promo_orders").alias("promo_orders"),
-        F.sum("weekend_orders").alias("weekend_orders"),
-        F.sum("usd_total").cast(USD_SUM).alias("usd_total"),
-    )
-    return totals.select("level", *LEVELS, "orders", "units", "customers", "promo_orders", "weekend_orders", "usd_total")
+    # A customer's rows lie together before the subtotals multiply them, so only totals are shuffled afterwards.
+    level = F.explode(F.sequence(F.lit(0), F.lit(len(LEVELS)))).alias("level")
+    levels = per_customer.repartition("customer_id_fk").select("*", level)
+    for depth, column in enumerate(LEVELS):
+        levels = levels.withColumn(column, F.when(F.col("level") > depth, F.col(column)))
+    sums = ["orders", "units", "promo_orders", "weekend_orders", "usd_total"]
+    customers = levels.groupBy("level", *LEVELS, "customer_id_fk").agg(*[F.sum(c).alias(c) for c in sums])
+    totals = customers.groupBy("level", *LEVELS).agg(F.count("customer_id_fk").alias("customers"), *[F.sum(c).alias(c) for c in sums])
+    usd_total = F.col("usd_total").cast(USD_SUM).alias("usd_total")
+    return totals.select("level", *LEVELS, "orders", "units", "customers", "promo_orders", "weekend_orders", usd_total)
 
 
 STAR_SALES_ROLLUP_SQL = f"""WITH sales AS (

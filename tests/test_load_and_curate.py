@@ -147,3 +147,12 @@ def test_only_files_staged_twice_are_searched_for_copies(spark, tmp_path):
     rows = wh.read_source().collect()
     assert len(rows) == len({r.sales_order_key for r in rows}) == 10
     assert min(r.sales_order_key for r in rows if r.load_id == 2) > max(r.sales_order_key for r in rows if r.load_id == 1)
+
+
+def test_loaded_records_are_written_where_they_were_read(spark, tmp_path):
+    feed = staged(spark, [record(m, f, i, T1) for m, f in (("IN", "a"), ("IN", "b"), ("US", "c")) for i in (1, 2)])
+    wh = Warehouse(spark, str(tmp_path))
+    load_feed(wh, feed.repartitionByRange(3, "file_path"))
+    written = wh.read_source().select("market", "file_path", F.input_file_name().alias("stored_in"))
+    assert written.count() == 6
+    assert written.select("stored_in").distinct().count() == written.select("market", "file_path", "stored_in").distinct().count() == 3
