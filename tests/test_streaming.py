@@ -80,3 +80,14 @@ def test_a_late_file_with_an_older_time_does_not_replace_newer_figures(spark):
     curated_upsert_stream(spark, root, wh, golden_rates(spark), with_daily_totals=True)
     after = {(r.country, r.order_dt.isoformat()): (r.orders, str(r.usd_total)) for r in read_daily_totals(wh).collect()}
     assert before == after == {("IN", "2020-01-03"): (2, "150.00625000")}
+
+
+def test_many_small_files_are_one_micro_batch(spark):
+    root = tempfile.mkdtemp(prefix="staged-")
+    first = next(iter(_by_file(spark).values()))[0]
+    for i in range(1001):
+        path = f"sales/source=IN/format=csv/{i}.csv"
+        _write(root, f"{i}.parquet", [(first[0], path, *first[2:])], first[3])
+    wh = Warehouse(spark, fresh_folder(spark, "test-stream-small-files"))
+    load_stream(spark, root, wh)
+    assert {(r.load_id, r["count"]) for r in wh.read_source().groupBy("load_id").count().collect()} == {(1, 1001)}
